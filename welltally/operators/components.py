@@ -1,0 +1,43 @@
+"""Connected components of a graph held as an edge table.
+
+Labels start as the node itself; each round every node takes the smallest
+label among itself and its neighbours, then jumps to the label of its label
+(pointer jumping), which shortens long chains in few rounds. Rounds are
+joins and grouped minimums; each round's labels are written to the shared
+checkpoint folder and read back, so the plan does not grow with the rounds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from welltally.session import materialize
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
+    same type. Returns (node, component) with the smallest node of each
+    component as its label."""
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = materialize(both, "edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).dropDuplicates(["node"]), "labels")
+    for _ in range(max_rounds):
+        cur = labels.alias("cur")
+        from_neighbours = both.alias("e").join(cur, F.col("e.dst") == F.col("cur.node")).select(
+            F.col("e.src").alias("node"), F.col("cur.label").alias("label")
+        )
+        lowest = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+        a, b = lowest.alias("a"), lowest.alias("b")
+        jumped = (
+            a.join(b, F.col("a.label") == F.col("b.node"), "left")
+            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        )
+        jumped = materialize(jumped, "labels")
+        old = labels.alias("old")
+        new = jumped.alias("new")
+        changed = new.join(old, F.col("new.node") == F.col("old.node")).where(F.col("new.label") != F.col("old.label"))
+        labels = jumped
+        if changed.isEmpty():
+            break
+    return labels.withColumnRenamed("label", "component")

@@ -33,39 +33,42 @@ def fill_down(
     partition_cols: Sequence[str],
     order_col: str,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``columns``: the value of the given
     expression on the nearest row at or above this one (by ``order_col``,
     within ``partition_cols``) where it is not NULL; NULL above the first.
 
     ``order_col`` must be an integral row number, unique within a partition.
+    When ``df`` already carries the block of each row in ``block_col``
+    (``floor(order_col / block_rows)``), windows partition on that column and
+    reuse whatever shuffle produced it.
     """
     parts = list(partition_cols)
     raw = {name: (F.col(expr) if isinstance(expr, str) else expr) for name, expr in columns.items()}
-    block = F.floor(F.col(order_col) / F.lit(block_rows))
-    staged = df.withColumns({f"_raw_{n}": e for n, e in raw.items()})
+    blk = block_col or _BLOCK
+    staged = df if block_col else df.withColumn(_BLOCK, F.floor(F.col(order_col) / F.lit(block_rows)))
+    staged = staged.withColumns({f"_raw_{n}": e for n, e in raw.items()})
 
-    # Partitioned by the block expression itself, so a preceding shuffle by
-    # the same (sheet, block) expression, such as ingest's, is reused.
-    in_block = Window.partitionBy(*parts, block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumns(
-        {f"_local_{n}": F.last(f"_raw_{n}", ignorenulls=True).over(in_block) for n in raw}
-    ).withColumn(_BLOCK, block)
+    in_block = Window.partitionBy(*parts, blk).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    staged = staged.withColumns({f"_local_{n}": F.last(f"_raw_{n}", ignorenulls=True).over(in_block) for n in raw})
 
-    summary = staged.groupBy(*parts, _BLOCK).agg(
+    summary = staged.groupBy(*parts, blk).agg(
         *[
             F.max_by(f"_raw_{n}", F.when(F.col(f"_raw_{n}").isNotNull(), F.col(order_col))).alias(f"_last_{n}")
             for n in raw
         ]
     )
-    before = Window.partitionBy(*parts).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*parts).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *parts,
-        _BLOCK,
+        blk,
         *[F.last(f"_last_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}") for n in raw],
     )
 
-    joined = staged.join(carried, on=[*parts, _BLOCK], how="left")
+    joined = staged.join(carried, on=[*parts, blk], how="left")
     out = joined.withColumns({n: F.coalesce(f"_local_{n}", f"_carry_{n}") for n in raw})
-    drop = [_BLOCK] + [f"_{k}_{n}" for n in raw for k in ("raw", "local", "carry")]
+    drop = ([] if block_col else [_BLOCK]) + [f"_{k}_{n}" for n in raw for k in ("raw", "local", "carry")]
     return out.drop(*drop)

@@ -43,15 +43,14 @@ INGESTED_COLUMNS = [
 # Rows of one sheet are handled in blocks of this many consecutive row
 # numbers, so no window partition grows with the size of a workbook.
 BLOCK_ROWS = 65536
+# Internal column holding a row's block; windows partition on it so the
+# shuffle that removes re-deliveries is reused by the fill-down of labels.
+BLOCK_COL = "row_block"
 
 
-def block_of(row_no_col: str = "row_no", block_rows: int = BLOCK_ROWS):
-    return F.floor(F.col(row_no_col) / F.lit(block_rows))
-
-
-def sheet_window(block_rows: int = BLOCK_ROWS) -> Window:
+def sheet_window() -> Window:
     """Rows of one block of one sheet, in sheet order."""
-    return Window.partitionBy("source_file", "sheet_seq", block_of(block_rows=block_rows)).orderBy("row_no")
+    return Window.partitionBy("source_file", "sheet_seq", BLOCK_COL).orderBy("row_no")
 
 
 def conform_text(rows: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def conform_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: clean_text(c) for c in ["source_file", *TEXT_COLUMNS]})
 
 
-def drop_redeliveries(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def drop_redeliveries(rows: DataFrame) -> DataFrame:
     """Keep one row per (source_file, sheet_seq, row_no).
 
     Re-delivered rows are identical copies, so after sorting a block of a
@@ -67,7 +66,7 @@ def drop_redeliveries(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     number. The shuffle this needs, by (file, sheet, block), is the same one
     the fill-down of section labels uses, so it is paid once.
     """
-    prev = F.lag("row_no").over(sheet_window(block_rows))
+    prev = F.lag("row_no").over(sheet_window())
     return rows.withColumn("_prev_row", prev).where(
         F.col("_prev_row").isNull() | (F.col("_prev_row") != F.col("row_no"))
     ).drop("_prev_row")
@@ -78,13 +77,19 @@ def manifest_fields(manifest: DataFrame) -> DataFrame:
     return F.broadcast(manifest.select("sheet_seq", "report_date", "layout", "age_unit"))
 
 
+def ingest_with_blocks(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Ingested rows plus the internal ``row_block`` column later windows share."""
+    known = rows.join(manifest_fields(manifest), "sheet_seq", "inner")
+    blocked = conform_text(known).withColumn(BLOCK_COL, F.floor(F.col("row_no") / F.lit(block_rows)))
+    return drop_redeliveries(blocked).select(*INGESTED_COLUMNS, BLOCK_COL)
+
+
 def ingest_snapshot_rows(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Conformed rows of known sheets: one per (source_file, sheet_seq, row_no).
 
     Label, subtotal and blank rows stay, because later steps read the order.
     """
-    known = rows.join(manifest_fields(manifest), "sheet_seq", "inner")
-    return drop_redeliveries(conform_text(known), block_rows).select(*INGESTED_COLUMNS)
+    return ingest_with_blocks(rows, manifest, block_rows).drop(BLOCK_COL)
 
 
 def quarantined_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:

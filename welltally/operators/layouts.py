@@ -10,8 +10,11 @@ Layouts changed over the years:
   one old sheet records ages in years.
 
 Labels and staff counts are filled down once for every sheet, reusing the
-shuffle that removed re-delivered rows, and then each layout is a filter and
-projection of that one table.
+shuffle that removed re-delivered rows. All four layouts are then conformed
+in one pass with one join to the key sheet: each row carries a match mode
+(none, by number, or by number and location), and the key table holds both
+kinds of key rows, so the rows are read, shuffled and joined once whatever
+the mix of layouts.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from welltally.functions.text import mask_dash, mask_subtotal_label, parse_decimal, parse_well_id
 from welltally.operators.filldown import fill_down
-from welltally.operators.ingest import BLOCK_ROWS
+from welltally.operators.ingest import BLOCK_COL, BLOCK_ROWS
 from welltally.operators.keys import key_regions_by_id
 
 LAYOUT_COLUMNS = [
@@ -49,121 +52,146 @@ def with_filled_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
     ``filled_fte`` (staff counts, staffed sheets), each carried down its sheet."""
     region_label = F.when(F.col("layout") == "sectioned", mask_subtotal_label("region"))
     fte_label = F.when(F.col("layout") == "staffed", mask_dash("fte"))
+    block_col = BLOCK_COL if BLOCK_COL in ingested.columns else None
     return fill_down(
         ingested,
         {"filled_region": region_label, "filled_fte": fte_label},
         ["source_file", "sheet_seq"],
         "row_no",
         block_rows,
+        block_col,
     )
 
 
 def fill_down_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Section labels of sectioned sheets, raw (masked) and carried down."""
     sectioned = ingested.where(F.col("layout") == "sectioned").withColumn("raw_label", mask_subtotal_label("region"))
-    return fill_down(sectioned, {"filled_label": "raw_label"}, ["source_file", "sheet_seq"], "row_no", block_rows).select(
-        "source_file", "sheet_seq", "row_no", "raw_label", "filled_label"
+    block_col = BLOCK_COL if BLOCK_COL in ingested.columns else None
+    filled = fill_down(
+        sectioned, {"filled_label": "raw_label"}, ["source_file", "sheet_seq"], "row_no", block_rows, block_col
     )
-
-
-def _age(unit_aware: bool = True):
-    parsed = parse_decimal("months_since")
-    if not unit_aware:
-        return parsed
-    return F.when(F.col("age_unit") == "years", F.bround(parsed * 12, 0)).otherwise(parsed)
-
-
-def _parsed(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "well_id": parse_well_id("well_id"),
-            "months_since": _age(),
-            "initial_cost": parse_decimal("initial_cost"),
-        }
-    )
-
-
-def sectioned_rows(filled: DataFrame) -> DataFrame:
-    rows = filled.where(F.col("layout") == "sectioned").withColumn("region", F.col("filled_region"))
-    rows = _parsed(rows).where(F.col("well_id").isNotNull() | F.col("grade_code").isNotNull())
-    return rows.withColumns(
-        {"fte": F.lit(None).cast("string"), "inactive": F.lit(None).cast("string"), "key_row": F.lit(None).cast("long")}
+    return filled.select("source_file", "sheet_seq", "row_no", "raw_label", "filled_label")
+
+
+# Match modes of the key-sheet join.
+_NO_MATCH = "none"
+_BY_ID = "id"
+_BY_ID_AND_LOCATION = "id+location"
+# Stands in for the location when matching by number only; no typed
+# location can equal it because it starts with a control character.
+_ANY_LOCATION = "\u0000any"
+
+
+def unified_keys(well_keys: DataFrame, keys: DataFrame) -> DataFrame:
+    """Key rows for both match modes: distinct (number, region as typed) for
+    staffed sheets, every scanned key row for graded and legacy sheets."""
+    by_id = key_regions_by_id(well_keys).select(
+        F.lit(_BY_ID).alias("_k_mode"),
+        F.col("well_id").alias("_k_id"),
+        F.lit(_ANY_LOCATION).alias("_k_loc"),
+        F.col("region").alias("_k_region"),
+        "key_row",
     )
-
-
-def staffed_rows(filled: DataFrame, well_keys: DataFrame) -> DataFrame:
-    """Staffed sheets. The key sheet gives the region by well number (a missing
-    number matches key rows without one); its location is not used. Rows equal
-    in everything but the sheet row collapse to the first of them."""
-    rows = filled.where(F.col("layout") == "staffed").withColumn("fte", F.col("filled_fte"))
-    rows = rows.where(F.col("well_id").isNotNull())
-    rows = _parsed(rows).where(F.col("well_id").isNotNull() | F.col("grade_code").isNotNull())
-    keys = key_regions_by_id(well_keys).select(
-        F.col("well_id").alias("_key_id"), F.col("region").alias("_key_region"), "key_row"
+    by_id_loc = keys.select(
+        F.lit(_BY_ID_AND_LOCATION).alias("_k_mode"),
+        F.col("well_id").alias("_k_id"),
+        F.col("location").alias("_k_loc"),
+        F.col("region").alias("_k_region"),
+        F.col("row_no").alias("key_row"),
     )
-    joined = (
-        rows.drop("region")
-        .join(keys, F.col("well_id").eqNullSafe(F.col("_key_id")), "left")
-        .withColumn("region", F.col("_key_region"))
-        .drop("_key_id", "_key_region")
+    return by_id.unionByName(by_id_loc)
+
+
+def conform_sheet_rows(filled: DataFrame) -> DataFrame:
+    """Every layout's kept rows, parsed, with the layout's own region (section
+    label) and the key-sheet match mode; no key-sheet region yet."""
+    layout = F.col("layout")
+    raw_id = F.col("well_id")
+    wid = parse_well_id("well_id")
+    grade = F.col("grade_code")
+    keep = (
+        F.when(layout == "sectioned", wid.isNotNull() | grade.isNotNull())
+        .when(layout.isin("staffed", "graded"), raw_id.isNotNull() & (wid.isNotNull() | grade.isNotNull()))
+        .when(layout == "legacy", raw_id.isNotNull() & wid.isNotNull())
+        .otherwise(F.lit(False))
     )
-    same = [c for c in STAFFED_COLUMNS if c != "row_no"] + ["age_unit"]
-    return joined.groupBy(*same).agg(
-        F.min("row_no").alias("row_no"), F.min_by("key_row", F.col("row_no")).alias("key_row")
+    return filled.where(keep).select(
+        "source_file",
+        "sheet_seq",
+        "row_no",
+        "report_date",
+        "layout",
+        "age_unit",
+        wid.alias("well_id"),
+        "location",
+        F.when(layout == "sectioned", F.col("filled_region")).alias("region"),
+        F.when(layout != "legacy", grade).alias("grade_code"),
+        "date_validated",
+        _age().alias("months_since"),
+        parse_decimal("initial_cost").alias("initial_cost"),
+        "comment",
+        F.when(layout == "staffed", F.col("filled_fte")).alias("fte"),
+        F.when(layout == "staffed", F.col("inactive")).alias("inactive"),
     )
 
 
-def _join_key_on_id_and_location(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every key row with the same parsed number and location (NULL matches
-    NULL), fanning out on repeats; no match leaves the region NULL."""
-    k = keys.select(
-        F.col("well_id").alias("_key_id"),
-        F.col("location").alias("_key_location"),
-        F.col("region").alias("_key_region"),
-        F.col("row_no").alias("key_row"),
-    )
-    cond = F.col("well_id").eqNullSafe(F.col("_key_id")) & F.col("location").eqNullSafe(F.col("_key_location"))
-    return (
-        rows.drop("region")
-        .join(k, cond, "left")
-        .withColumn("region", F.col("_key_region"))
-        .drop("_key_id", "_key_location", "_key_region")
-    )
+def merge_staffed_duplicates(rows: DataFrame) -> DataFrame:
+    """Staffed rows equal in everything but the sheet row collapse to the first.
 
+    This runs before the key-sheet join: duplicates share a well number and so
+    fan out to the same regions, and the staffed region comes only from the
+    key sheet, so merging first gives the same rows as merging after, with
+    less to shuffle. Other layouts pass through untouched.
+    """
+    same = [c for c in rows.columns if c != "row_no"]
+    staffed = rows.where(F.col("layout") == "staffed").groupBy(*same).agg(F.min("row_no").alias("row_no"))
+    others = rows.where(F.col("layout") != "staffed")
+    return others.unionByName(staffed.select(*rows.columns))
 
-def graded_rows(filled: DataFrame, keys: DataFrame) -> DataFrame:
-    """Graded sheets; ``keys`` is the scanned key sheet."""
-    rows = filled.where((F.col("layout") == "graded") & F.col("well_id").isNotNull())
-    rows = _parsed(rows).where(F.col("well_id").isNotNull() | F.col("grade_code").isNotNull())
-    rows = _join_key_on_id_and_location(rows, keys)
-    return rows.withColumns({"fte": F.lit(None).cast("string"), "inactive": F.lit(None).cast("string")})
 
+def join_key_regions(rows: DataFrame, well_keys: DataFrame, keys: DataFrame) -> DataFrame:
+    """Region from the key sheet, in one join for all layouts.
 
-def legacy_rows(filled: DataFrame, keys: DataFrame) -> DataFrame:
-    """Legacy sheets: no grade, a valid well number required, ages in years
-    converted to whole months."""
-    rows = filled.where((F.col("layout") == "legacy") & F.col("well_id").isNotNull())
-    rows = _parsed(rows).where(F.col("well_id").isNotNull())
-    rows = _join_key_on_id_and_location(rows, keys)
-    return rows.withColumns(
+    A staffed row gets one row per distinct region listed for its number (a
+    missing number matches key rows without one); graded and legacy rows get
+    one row per key row with the same number and location (NULL matching
+    NULL); sectioned rows keep their section label. ``key_row`` records the
+    key row that gave the region.
+    """
+    layout = F.col("layout")
+    tagged = rows.withColumns(
         {
-            "grade_code": F.lit(None).cast("string"),
-            "fte": F.lit(None).cast("string"),
-            "inactive": F.lit(None).cast("string"),
+            "_mode": F.when(layout == "staffed", F.lit(_BY_ID))
+            .when(layout.isin("graded", "legacy"), F.lit(_BY_ID_AND_LOCATION))
+            .otherwise(F.lit(_NO_MATCH)),
+            "_loc": F.when(layout == "staffed", F.lit(_ANY_LOCATION)).otherwise(F.col("location")),
         }
     )
+    k = unified_keys(well_keys, keys)
+    cond = (
+        (F.col("_mode") == F.col("_k_mode"))
+        & F.col("well_id").eqNullSafe(F.col("_k_id"))
+        & F.col("_loc").eqNullSafe(F.col("_k_loc"))
+    )
+    joined = tagged.join(k, cond, "left")
+    return joined.withColumn("region", F.coalesce("region", "_k_region")).drop(
+        "_mode", "_loc", "_k_mode", "_k_id", "_k_loc", "_k_region"
+    )
+
+
+def _age():
+    parsed = parse_decimal("months_since")
+    return F.when(F.col("age_unit") == "years", F.bround(parsed * 12, 0)).otherwise(parsed)
 
 
 def all_layout_rows(filled: DataFrame, well_keys: DataFrame, keys: DataFrame) -> DataFrame:
-    """Union of the four conformed layouts, with the internal ordering columns."""
-    cols = [*STAFFED_COLUMNS, *CARRIED]
-    parts = [
-        sectioned_rows(filled),
-        staffed_rows(filled, well_keys),
-        graded_rows(filled, keys),
-        legacy_rows(filled, keys),
-    ]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    """The four conformed layouts in one table, with ``layout``, ``age_unit``
+    and ``key_row`` kept for region resolution."""
+    merged = merge_staffed_duplicates(conform_sheet_rows(filled))
+    return join_key_regions(merged, well_keys, keys).select(*STAFFED_COLUMNS, "layout", *CARRIED)
+
+
+def layout_view(stacked: DataFrame, layout: str) -> DataFrame:
+    """One layout's rows in its conformed columns."""
+    cols = STAFFED_COLUMNS if layout == "staffed" else LAYOUT_COLUMNS
+    return stacked.where(F.col("layout") == layout).select(*cols)

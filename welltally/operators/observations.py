@@ -31,11 +31,9 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def layout_rows(
-    ingested: DataFrame, well_keys: DataFrame, aliases: DataFrame, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The four layouts conformed and stacked, regions as the layouts give them."""
-    filled = with_filled_labels(ingested, block_rows)
+def layout_rows(filled: DataFrame, well_keys: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The four layouts conformed and stacked, regions as the layouts give them.
+    ``filled`` is ingested rows with labels and staff counts carried down."""
     keys = scan_well_keys(well_keys, aliases)
     return all_layout_rows(filled, well_keys, keys)
 
@@ -44,7 +42,7 @@ def resolve_regions(stacked: DataFrame, location_regions: DataFrame, aliases: Da
     """Missing regions from the site lookup, then from the first row at the
     same site; then the alias table. Keeps ``region_in`` for auditing."""
     resolved = impute_regions(stacked.withColumn("region_in", F.col("region")), location_regions)
-    return apply_aliases(resolved, aliases, "region")
+    return apply_aliases(resolved.withColumn("region_out", F.col("region")), aliases, "region")
 
 
 def to_observations(resolved: DataFrame) -> DataFrame:
@@ -65,7 +63,8 @@ def build_observations(
     aliases: DataFrame,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    stacked = layout_rows(ingested, well_keys, aliases, block_rows)
+    filled = with_filled_labels(ingested, block_rows)
+    stacked = layout_rows(filled, well_keys, aliases)
     return to_observations(resolve_regions(stacked, location_regions, aliases))
 
 

@@ -14,17 +14,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltally.functions.text import mask_subtotal_label
 from welltally.operators import ingest as ingest_ops
 from welltally.operators import observations as obs_ops
 from welltally.operators import quantiles, registry, stats
 from welltally.operators.keys import scan_well_keys
-from welltally.operators.layouts import fill_down_labels
+from welltally.operators.layouts import with_filled_labels
 from welltally.operators.locate import locate_observations
+from welltally.sources.stages import StageStore
 from welltally.sources.tables import ReportInputs
 
 
 class Report:
-    """All tables of one report run over the inputs in ``data_dir``."""
+    """All tables of one report run over the inputs in ``data_dir``.
+
+    With a ``store``, the heavy intermediate tables (ingested rows with their
+    carried-down labels, conformed layout rows, resolved observations) are
+    written once as stage tables on shared storage and read back. Several
+    later tables read each of them in different shapes; staging means those
+    readers scan files instead of each recomputing the windows and joins, and
+    a stopped run resumes from the last committed stage. Without a store
+    everything stays one lazy plan, which suits small inputs and tests.
+    """
 
     def __init__(
         self,
@@ -35,6 +46,7 @@ class Report:
         deny_tags: tuple[int, ...] = (),
         target_months: float = stats.TARGET_MONTHS,
         snapshot_rows: DataFrame | None = None,
+        store: StageStore | None = None,
     ):
         self.spark = spark
         self.inputs = ReportInputs(spark, data_dir)
@@ -43,6 +55,12 @@ class Report:
         self.deny_tags = deny_tags
         self.target = target_months
         self._rows = snapshot_rows
+        self.store = store
+
+    def _staged(self, name: str, build: DataFrame, partition_by: tuple[str, ...] = ("report_date",)) -> DataFrame:
+        if self.store is None:
+            return build
+        return self.store.stage(name, lambda: build, partition_by, columns=build.columns)
 
     # -- raw inputs -----------------------------------------------------------
     @property
@@ -50,9 +68,18 @@ class Report:
         return self._rows if self._rows is not None else self.inputs.snapshot_rows
 
     # -- ingest and conform -----------------------------------------------------
+    @cached_property
+    def filled(self) -> DataFrame:
+        """Ingested rows plus section labels and staff counts carried down.
+
+        Removing re-deliveries and carrying labels down share one shuffle, by
+        sheet and block of rows."""
+        blocks = ingest_ops.ingest_with_blocks(self.snapshot_rows, self.inputs.manifest, self.block_rows)
+        return self._staged("ingested", with_filled_labels(blocks, self.block_rows))
+
     @cached_property
     def ingested(self) -> DataFrame:
-        return ingest_ops.ingest_snapshot_rows(self.snapshot_rows, self.inputs.manifest, self.block_rows)
+        return self.filled.select(*ingest_ops.INGESTED_COLUMNS)
 
     @cached_property
     def quarantined(self) -> DataFrame:
@@ -68,15 +95,23 @@ class Report:
 
     @cached_property
     def fill_down_labels(self) -> DataFrame:
-        return fill_down_labels(self.ingested, self.block_rows)
+        return self.filled.where(F.col("layout") == "sectioned").select(
+            "source_file",
+            "sheet_seq",
+            "row_no",
+            mask_subtotal_label("region").alias("raw_label"),
+            F.col("filled_region").alias("filled_label"),
+        )
 
     @cached_property
     def layout_rows(self) -> DataFrame:
-        return obs_ops.layout_rows(self.ingested, self.inputs.well_keys, self.inputs.aliases, self.block_rows)
+        rows = obs_ops.layout_rows(self.filled, self.inputs.well_keys, self.inputs.aliases)
+        return self._staged("layout_rows", rows)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return obs_ops.resolve_regions(self.layout_rows, self.inputs.location_regions, self.inputs.aliases)
+        rows = obs_ops.resolve_regions(self.layout_rows, self.inputs.location_regions, self.inputs.aliases)
+        return self._staged("resolved", rows)
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings that suit these jobs at any scale: adaptive execution re-plans
 # joins from runtime sizes (turning a small side into a broadcast only once
@@ -33,12 +33,25 @@ def stage_root(spark: SparkSession) -> str:
     Stage tables and lineage cuts go there so they survive lost executors.
     The setting belongs to whoever runs the cluster; jobs only read it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        # Set at run time with SparkContext.setCheckpointDir instead.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
             "(for example an HDFS or object-store path) before running staged jobs"
         )
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and
+    read it back, cutting the lineage. Used between rounds of iterative jobs
+    so each round starts from files, not from a replay of every earlier round."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{stage_root(spark)}/welltally/rounds/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
