@@ -47,6 +47,7 @@ class Report:
         target_months: float = stats.TARGET_MONTHS,
         snapshot_rows: DataFrame | None = None,
         store: StageStore | None = None,
+        filled: DataFrame | None = None,
     ):
         self.spark = spark
         self.inputs = ReportInputs(spark, data_dir)
@@ -56,6 +57,7 @@ class Report:
         self.target = target_months
         self._rows = snapshot_rows
         self.store = store
+        self._filled = filled
 
     def _staged(self, name: str, build: DataFrame, partition_by: tuple[str, ...] = ("report_date",)) -> DataFrame:
         if self.store is None:
@@ -73,7 +75,10 @@ class Report:
         """Ingested rows plus section labels and staff counts carried down.
 
         Removing re-deliveries and carrying labels down share one shuffle, by
-        sheet and block of rows."""
+        sheet and block of rows. A table already ingested (for example
+        maintained snapshot by snapshot) can be given instead."""
+        if self._filled is not None:
+            return self._filled
         blocks = ingest_ops.ingest_with_blocks(self.snapshot_rows, self.inputs.manifest, self.block_rows)
         return self._staged("ingested", with_filled_labels(blocks, self.block_rows))
 

@@ -200,8 +200,11 @@ NETWORK_STATS_SQL = (
 SELECT report_date, n_active, n_overdue, months_avg, pct_graded,
   round_even(n_overdue / n_active * 100, 0) AS pct_overdue
 FROM (
+  -- Means of one-decimal regional values are taken over whole tenths, so an
+  -- exact tie (x.x5) rounds to even whatever the summation order.
   SELECT report_date, CAST(sum(n_active) AS BIGINT) AS n_active, CAST(sum(n_overdue) AS BIGINT) AS n_overdue,
-    round_even(avg(months_avg), 1) AS months_avg, round_even(avg(pct_graded), 0) AS pct_graded
+    round_even(sum(CAST(round(months_avg * 10) AS BIGINT)) / count(months_avg), 0) / 10 AS months_avg,
+    round_even(sum(CAST(round(pct_graded * 10) AS BIGINT)) / (count(pct_graded) * 10), 0) AS pct_graded
   FROM region_stats GROUP BY report_date
 )"""
 )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from welltally.session import stage_root
 
 
-def _stamp() -> str:
+def new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -41,7 +41,7 @@ class StageStore:
     @classmethod
     def for_run(cls, spark: SparkSession, run_name: str | None = None) -> StageStore:
         """A store under the cluster's checkpoint folder; a fresh run when no name is given."""
-        name = run_name or f"run-{_stamp()}"
+        name = run_name or f"run-{new_stamp()}"
         return cls(spark, f"{stage_root(spark)}/welltally/{name}")
 
     def path(self, name: str) -> str:
@@ -72,7 +72,7 @@ class StageStore:
 
     def _commit(self, name: str, attempt: str) -> None:
         commits = f"{self.path(name)}/_commits"
-        stamp = _stamp()
+        stamp = new_stamp()
         tmp = self._Path(f"{commits}/.{stamp}.tmp")
         out = self._fs.create(tmp, False)
         try:
@@ -84,7 +84,7 @@ class StageStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
         """Write a new attempt of a stage and commit it; returns its folder."""
-        attempt = f"attempt-{_stamp()}"
+        attempt = f"attempt-{new_stamp()}"
         target = f"{self.path(name)}/{attempt}"
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
