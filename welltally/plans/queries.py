@@ -50,6 +50,18 @@ def ingest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested
 
 
+def sheet_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sheet of each file: rows ingested, observation rows produced and
+    rows the layout rules dropped (labels, subtotals, filler, bad numbers)."""
+    r = Report(spark, data_dir)
+    return sheet_outcomes(r.ingested, r.observations)
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sheet: rows read, rows that were re-deliveries, rows quarantined."""
+    return Report(spark, data_dir).ingest_counts
+
+
 def fill_down_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Report(spark, data_dir).fill_down_labels
 

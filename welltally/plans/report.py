@@ -28,12 +28,14 @@ from welltally.sources.tables import ReportInputs
 class Report:
     """All tables of one report run over the inputs in ``data_dir``.
 
-    With a ``store``, the heavy intermediate tables (ingested rows with their
-    carried-down labels, conformed layout rows, resolved observations) are
-    written once as stage tables on shared storage and read back. Several
-    later tables read each of them in different shapes; staging means those
-    readers scan files instead of each recomputing the windows and joins, and
-    a stopped run resumes from the last committed stage. Without a store
+    With a ``store``, the intermediate tables named in ``staged_tables``
+    (any of ``ingested``, ``layout_rows``, ``resolved``) are written once as
+    stage tables on shared storage and read back, and a stopped run resumes
+    from the last committed stage. By default only the conformed layout rows
+    are staged: region resolution reads them three times in different shapes
+    (first row per site, rows with and without a region), and reading files
+    is cheaper than repeating the key-sheet join; measured at the 0.1 scale,
+    this beat staging every table and staging none. Without a store
     everything stays one lazy plan, which suits small inputs and tests.
     """
 
@@ -48,6 +50,7 @@ class Report:
         snapshot_rows: DataFrame | None = None,
         store: StageStore | None = None,
         filled: DataFrame | None = None,
+        staged_tables: tuple[str, ...] = ("layout_rows",),
     ):
         self.spark = spark
         self.inputs = ReportInputs(spark, data_dir)
@@ -58,9 +61,10 @@ class Report:
         self._rows = snapshot_rows
         self.store = store
         self._filled = filled
+        self.staged_tables = staged_tables
 
     def _staged(self, name: str, build: DataFrame, partition_by: tuple[str, ...] = ("report_date",)) -> DataFrame:
-        if self.store is None:
+        if self.store is None or name not in self.staged_tables:
             return build
         return self.store.stage(name, lambda: build, partition_by, columns=build.columns)
 
