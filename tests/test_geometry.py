@@ -103,3 +103,23 @@ def test_scan_boundary(spark):
     assert (got[1].xmin, got[1].ymin, got[1].xmax, got[1].ymax) == (0.0, 0.0, 10.0, 10.0)
     assert got[2].area_m2 == pytest.approx(1.0)
     assert not got[3].valid
+
+
+def test_registry_duplicate_numbers_distance(spark):
+    from welltally.operators.registry import registry_duplicate_numbers
+
+    rows = [
+        (1, "001", 1.0, {"x": 0.0, "y": 0.0}),
+        (2, "1", 1.0, {"x": 3.0, "y": 4.0}),
+        (3, "001", 1.0, {"x": 1.0, "y": 1.0}),
+        (4, "7", 7.0, {"x": 5.0, "y": 5.0}),
+        (5, "07", 7.0, {"x": 5.0, "y": 5.0}),
+        (6, "9", 9.0, None),
+        (7, "09", 9.0, {"x": 2.0, "y": 2.0}),
+        (8, "5", 5.0, {"x": 2.0, "y": 2.0}),
+    ]
+    loaded = spark.createDataFrame(
+        rows, "sys_id bigint, obs_number string, obs_number_value double, geom struct<x:double,y:double>"
+    )
+    got = {r.obs_number_value: (r.n_rows, r.sys_ids, r.max_distance_m) for r in registry_duplicate_numbers(loaded).collect()}
+    assert got == {1.0: (3, [1, 2, 3], 5.0), 7.0: (2, [4, 5], 0.0), 9.0: (2, [6, 7], None)}

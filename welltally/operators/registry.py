@@ -155,16 +155,19 @@ def registry_duplicate_numbers(loaded: DataFrame) -> DataFrame:
     numbered = loaded.where(F.col("obs_number_value").isNotNull())
     dup = (
         numbered.groupBy("obs_number_value")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("sys_id")).alias("sys_ids"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.array_sort(F.collect_list("sys_id")).alias("sys_ids"),
+            F.count_if(has_position("geom")).alias("_n_pos"),
+        )
         .where(F.col("n_rows") > 1)
     )
     dup_rows = numbered.join(dup.select("obs_number_value"), "obs_number_value", "left_semi")
     spread = position_spread(dup_rows)
+    # Two rows at one exact position are 0 m apart; fewer than two positions give NULL.
+    distance = F.when(F.col("_n_pos") >= 2, F.coalesce(F.nanvl("max_distance_m", F.lit(0.0)), F.lit(0.0)))
     return dup.join(spread, "obs_number_value", "left").select(
-        "obs_number_value",
-        "n_rows",
-        "sys_ids",
-        F.when(F.col("max_distance_m").isNaN(), None).otherwise(F.col("max_distance_m")).alias("max_distance_m"),
+        "obs_number_value", "n_rows", "sys_ids", distance.alias("max_distance_m")
     )
 
 

@@ -44,7 +44,7 @@ def ingest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     date; rows of unknown sheets quarantined; per-sheet counts of rows read,
     repeated and quarantined."""
     r = staged_report(spark, data_dir)
-    ingested = r.ingested
+    ingested = _written(r, "ingested", r.ingested, ("report_date",))
     r.store.write("quarantine", r.quarantined)
     r.store.write("ingest_counts", r.ingest_counts)
     return ingested
