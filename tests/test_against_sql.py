@@ -73,3 +73,47 @@ def test_quantiles_match_sql(case):
     report, con = case
     five = five_number_summary(report.observations, ["region", "report_date"], "months_since")
     compare(five, con, sql.AGE_DISTRIBUTION_ALL_SNAPSHOTS_SQL)
+
+
+def _norm_deep(v):
+    if hasattr(v, "asDict"):
+        return _norm_deep(v.asDict())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_deep(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_deep(x) for x in v)
+    return norm(v)
+
+
+@pytest.mark.parametrize(
+    "job, query",
+    [
+        ("audit_duplicates", sql.AUDIT_DUPLICATES_SQL),
+        ("unmatched_observations", sql.UNMATCHED_OBSERVATIONS_SQL),
+        ("well_status_history", sql.WELL_STATUS_HISTORY_SQL),
+        ("load_registry", sql.LOAD_REGISTRY_SQL),
+        ("shared_positions", sql.SHARED_POSITIONS_SQL),
+        ("unobserved_registry_wells", sql.UNOBSERVED_REGISTRY_WELLS_SQL),
+        ("grade_code_counts", sql.GRADE_CODE_COUNTS_SQL),
+        ("parse_well_ids", sql.PARSE_WELL_IDS_SQL),
+        ("parse_numeric_text", sql.PARSE_NUMERIC_TEXT_SQL),
+        ("region_extremes", sql.REGION_EXTREMES_SQL),
+        ("latest_status", sql.LATEST_STATUS_SQL),
+        ("well_key_conflicts", sql.WELL_KEY_CONFLICTS_SQL),
+    ],
+)
+def test_jobs_on_odd_tables_match_sql(spark, data_root, job, query):
+    from welltally.plans import queries
+
+    folder = os.path.join(data_root, "odd")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"create view {t} as select * from '{folder}/{t}.parquet'")
+    df = getattr(queries, job)(spark, folder)
+    cols = df.columns
+    got = sorted((tuple(_norm_deep(r[c]) for c in cols) for r in df.collect()), key=repr)
+    rel = con.sql(query)
+    names = [d[0] for d in rel.description]
+    idx = [names.index(c) for c in cols]
+    want = sorted((tuple(_norm_deep(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+    assert got == want

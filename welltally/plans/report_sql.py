@@ -43,6 +43,13 @@ ingested AS (
   FROM snapshot_rows r JOIN snapshot_manifest m ON r.sheet_seq = m.sheet_seq
 )"""
 
+_KEYS_CTE = f"""
+keys AS (
+  SELECT k.row_no, coalesce(a.region, {_clean('k.region')}) AS region,
+    {_wid(_clean('k.well_id'))} AS well_id, {_clean('k.location')} AS location
+  FROM well_keys k LEFT JOIN region_aliases a ON {_clean('k.region')} = a.alias
+)"""
+
 _FILLED_CTE = f"""
 filled AS (
   SELECT *,
@@ -59,11 +66,7 @@ parsed AS (
     {_num('initial_cost')} AS initial_cost, comment, filled_fte, inactive
   FROM filled
 ),
-keys AS (
-  SELECT k.row_no, coalesce(a.region, {_clean('k.region')}) AS region,
-    {_wid(_clean('k.well_id'))} AS well_id, {_clean('k.location')} AS location
-  FROM well_keys k LEFT JOIN region_aliases a ON {_clean('k.region')} = a.alias
-),
+{_KEYS_CTE},
 keys_by_id AS (
   SELECT {_wid(_clean('well_id'))} AS well_id, {_clean('region')} AS region, min(row_no) AS key_row
   FROM well_keys GROUP BY ALL
@@ -146,13 +149,16 @@ observations AS (
   FROM months2
 )"""
 
-_REGISTRY_CTE = f"""
+_REGISTRY_ONLY_CTE = f"""
 registry AS (
   SELECT r.sys_id, r.tag, coalesce(p.obs_number, r.obs_number) AS obs_number,
     {_num(_clean('coalesce(p.obs_number, r.obs_number)'))} AS obs_number_value, r.details_url, r.geom
   FROM well_registry r LEFT JOIN registry_patches p ON r.sys_id = p.sys_id
   WHERE coalesce(p.obs_number, r.obs_number) IS NOT NULL
-),
+)"""
+
+_REGISTRY_CTE = f"""
+{_REGISTRY_ONLY_CTE},
 slugged AS (
   SELECT o.* REPLACE (coalesce(a.region, replace(o.region, '/', '_')) AS region)
   FROM observations o LEFT JOIN region_aliases a ON replace(o.region, '/', '_') = a.alias
@@ -238,3 +244,150 @@ FROM ingested WHERE layout = 'sectioned'"""
 )
 
 INGEST_SNAPSHOT_ROWS_SQL = "WITH " + INGESTED_CTE + "\nSELECT * FROM ingested"
+
+_OBS = _OBSERVATIONS_WITH + "\n"
+_LOC = _LOCATED_WITH + "\n"
+_STATS = _STATS_WITH + "\n"
+
+AUDIT_COMPLETENESS_SQL = _OBS + """SELECT report_date, count(*) AS n_rows,
+  count(*) FILTER (WHERE inactive = 'Y') AS n_inactive,
+  count(*) FILTER (WHERE region IS NOT NULL) AS n_with_region,
+  count(*) FILTER (WHERE region IS NULL) AS n_without_region,
+  count(*) FILTER (WHERE location IS NULL) AS n_no_location
+FROM observations GROUP BY report_date"""
+
+FUTURE_VALIDATION_DATES_SQL = _OBS + """SELECT source_file, sheet_seq, row_no, well_id, report_date, date_validated,
+  CAST(date_diff('day', report_date, date_validated) AS INTEGER) AS days_ahead
+FROM observations WHERE date_validated > report_date"""
+
+AGE_DISCREPANCIES_SQL = _OBS + """SELECT source_file, sheet_seq, row_no, well_id, report_date, date_validated,
+  months_since, months_computed, months_since - months_computed AS diff
+FROM observations
+WHERE months_since IS NOT NULL AND date_validated IS NOT NULL AND months_since <> months_computed"""
+
+IMPUTE_REGION_BY_LOCATION_SQL = "WITH " + ",".join([INGESTED_CTE, _FILLED_CTE, _OBSERVATIONS_CTE]) + """
+SELECT source_file, sheet_seq, row_no, well_id, location, region_in, region_out FROM resolved"""
+
+GRADE_CODE_COUNTS_SQL = "WITH " + INGESTED_CTE + f"""
+SELECT report_date, grade_code,
+  CASE WHEN grade_code IN ('G', 'Y') THEN 1.0 WHEN grade_code IN ('NG', 'N', 'sort of') THEN 0.0
+    WHEN grade_code IN ('not available', '-') THEN NULL ELSE {_num('grade_code')} END AS graded,
+  count(*) AS n_rows
+FROM ingested WHERE layout <> 'legacy' GROUP BY report_date, grade_code"""
+
+PARSE_NUMERIC_TEXT_SQL = "WITH " + INGESTED_CTE + f"""
+SELECT source_file, sheet_seq,
+  count(months_since) AS n_age_text,
+  count(*) FILTER (WHERE months_since IS NOT NULL AND NOT regexp_full_match(months_since, {_DEC})) AS n_age_bad,
+  count(initial_cost) AS n_cost_text,
+  count(*) FILTER (WHERE initial_cost IS NOT NULL AND NOT regexp_full_match(initial_cost, {_DEC})) AS n_cost_bad,
+  sum({_num('initial_cost')}) AS cost_total
+FROM ingested GROUP BY source_file, sheet_seq"""
+
+PARSE_WELL_IDS_SQL = f"""
+WITH texts AS (
+  SELECT {_clean('well_id')} AS raw_id FROM snapshot_rows
+  UNION ALL SELECT {_clean('well_id')} FROM well_keys
+)
+SELECT raw_id, {_wid('raw_id')} AS well_id, count(*) AS n_rows FROM texts GROUP BY raw_id"""
+
+SNAPSHOT_CALENDAR_SQL = """
+SELECT report_date, CAST(row_number() OVER (ORDER BY report_date) AS INTEGER) AS position,
+  strftime(report_date, '%b-%y') AS month_label, strftime(report_date, '%Y') AS year_label
+FROM (SELECT DISTINCT report_date FROM snapshot_manifest)"""
+
+SCAN_WELL_KEYS_SQL = "WITH " + _KEYS_CTE + "\nSELECT row_no, region, well_id, location FROM keys"
+
+WELL_KEY_CONFLICTS_SQL = SCAN_WELL_KEYS_SQL.replace(
+    "\nSELECT row_no, region, well_id, location FROM keys",
+    """
+SELECT well_id, count(*) AS n_rows,
+  list_sort(list_distinct(list(region) FILTER (WHERE region IS NOT NULL))) AS regions,
+  list_sort(list_distinct(list(location) FILTER (WHERE location IS NOT NULL))) AS locations
+FROM keys WHERE well_id IS NOT NULL GROUP BY well_id
+HAVING count(DISTINCT region) > 1 OR count(DISTINCT location) > 1""",
+)
+
+LOAD_REGISTRY_SQL = "WITH " + _REGISTRY_ONLY_CTE + """
+SELECT sys_id, tag, obs_number, obs_number_value, details_url, geom FROM registry"""
+
+MERGE_REGISTRY_PATCHES_SQL = """
+SELECT r.sys_id, r.tag, coalesce(p.obs_number, r.obs_number) AS obs_number, r.details_url, r.geom,
+  p.sys_id IS NOT NULL AS patched
+FROM well_registry r LEFT JOIN registry_patches p ON r.sys_id = p.sys_id"""
+
+SHARED_POSITIONS_SQL = LOAD_REGISTRY_SQL.replace(
+    "\nSELECT sys_id, tag, obs_number, obs_number_value, details_url, geom FROM registry",
+    """
+SELECT geom.x AS x, geom.y AS y, count(*) AS n_wells,
+  list_sort(list_distinct(list(obs_number) FILTER (WHERE obs_number IS NOT NULL))) AS obs_numbers
+FROM registry WHERE geom IS NOT NULL AND geom.x IS NOT NULL AND geom.y IS NOT NULL
+GROUP BY geom.x, geom.y HAVING count(*) > 1""",
+)
+
+UNOBSERVED_REGISTRY_WELLS_SQL = _LOC + """SELECT sys_id, tag, obs_number, geom FROM registry
+WHERE obs_number_value IS NULL
+   OR obs_number_value NOT IN (SELECT CAST(well_id AS DOUBLE) FROM observations WHERE well_id IS NOT NULL)"""
+
+UNMATCHED_OBSERVATIONS_SQL = _LOC + """SELECT report_date, region, well_id, count(*) AS n_rows,
+  CASE WHEN bool_or(inactive = 'Y') THEN 'Y' ELSE 'N' END AS inactive
+FROM located WHERE well_id IS NOT NULL AND obs_number IS NULL GROUP BY report_date, region, well_id"""
+
+WELL_STATUS_HISTORY_SQL = _LOC + """SELECT obs_number, report_date, region, months_since,
+  CASE WHEN months_since > 7 THEN 'red' WHEN months_since <= 7 THEN 'cyan' END AS status, n_rows
+FROM (SELECT obs_number, report_date, region, max(months_since) AS months_since, count(*) AS n_rows
+      FROM located WHERE inactive = 'N' AND obs_number IS NOT NULL GROUP BY obs_number, report_date, region)"""
+
+AUDIT_DUPLICATES_SQL = _LOC + """SELECT well_id, report_date, count(*) AS n_rows,
+  CAST(count(DISTINCT geom) AS BIGINT) AS n_positions,
+  coalesce(list_sort(list_distinct(list(geom) FILTER (WHERE geom IS NOT NULL))), []) AS positions
+FROM located GROUP BY well_id, report_date HAVING count(*) > 1"""
+
+LATEST_DATE_SQL = _STATS + "SELECT max(report_date) AS latest_date FROM region_stats"
+
+LATEST_REGION_TABLE_SQL = _STATS + """SELECT * FROM ranked_stats
+WHERE report_date = (SELECT max(report_date) FROM region_stats)"""
+
+ACTIVE_TREND_SQL = _STATS + "SELECT report_date, sum(n_active) AS n_active FROM region_stats GROUP BY report_date"
+
+REGION_TARGET_TREND_SQL = _STATS + """SELECT region, region_rank, report_date, 100 - pct_overdue AS pct_on_target,
+  n_active FROM ranked_stats"""
+
+GRADED_TREND_SQL = _STATS + """SELECT region, region_rank, report_date, CAST(year(report_date) AS INTEGER) AS year,
+  pct_graded, n_graded FROM ranked_stats WHERE report_date >= DATE '2020-01-01'"""
+
+REGION_AGE_TREND_SQL = _STATS + """SELECT region, report_date, months_avg, 7.0 AS target,
+  CASE WHEN months_avg > 7 THEN true WHEN months_avg <= 7 THEN false END AS over_target FROM region_stats"""
+
+SPREAD_BETWEEN_REGIONS_SQL = _STATS + """SELECT report_date, count(months_avg) AS n_regions,
+  round_even(stddev_samp(months_avg), 1) AS months_avg_sd FROM region_stats GROUP BY report_date"""
+
+NETWORK_TARGET_TREND_SQL = NETWORK_STATS_SQL.replace(
+    "SELECT report_date, n_active, n_overdue, months_avg, pct_graded,\n  round_even(n_overdue / n_active * 100, 0) AS pct_overdue",
+    "SELECT report_date, 100 - round_even(n_overdue / n_active * 100, 0) AS pct_on_target, n_active",
+)
+
+NETWORK_AGE_TREND_SQL = NETWORK_STATS_SQL.replace(
+    "SELECT report_date, n_active, n_overdue, months_avg, pct_graded,\n  round_even(n_overdue / n_active * 100, 0) AS pct_overdue",
+    "SELECT report_date, months_avg, CAST(round_even(months_avg, 0) AS BIGINT) AS months_label, 7.0 AS target",
+)
+
+LATEST_STATUS_SQL = _STATS + """SELECT l.*, CASE WHEN months_since > 7 THEN 'red' WHEN months_since <= 7 THEN 'cyan' END
+  AS map_colour
+FROM located l WHERE inactive = 'N' AND report_date = (SELECT max(report_date) FROM region_stats)"""
+
+AGE_DISTRIBUTION_SQL = _STATS + """SELECT region, min(months_since) AS age_min,
+  quantile_cont(months_since, 0.25) AS age_q1, quantile_cont(months_since, 0.5) AS age_median,
+  quantile_cont(months_since, 0.75) AS age_q3, max(months_since) AS age_max
+FROM observations
+WHERE months_since IS NOT NULL AND report_date = (SELECT max(report_date) FROM region_stats)
+GROUP BY region"""
+
+REGION_EXTREMES_SQL = _STATS + """SELECT region, well_id, location, months_since,
+  CASE WHEN lo = hi THEN 'both' WHEN months_since = lo THEN 'min' ELSE 'max' END AS extreme
+FROM (SELECT *, min(months_since) OVER (PARTITION BY region) AS lo, max(months_since) OVER (PARTITION BY region) AS hi
+      FROM observations
+      WHERE months_since IS NOT NULL AND report_date = (SELECT max(report_date) FROM region_stats))
+WHERE months_since = lo OR months_since = hi"""
+
+APPROX_ACTIVE_WELLS_EXACT_SQL = _STATS + """SELECT region, report_date, n_active FROM region_stats"""
