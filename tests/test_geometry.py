@@ -123,3 +123,24 @@ def test_registry_duplicate_numbers_distance(spark):
     )
     got = {r.obs_number_value: (r.n_rows, r.sys_ids, r.max_distance_m) for r in registry_duplicate_numbers(loaded).collect()}
     assert got == {1.0: (3, [1, 2, 3], 5.0), 7.0: (2, [4, 5], 0.0), 9.0: (2, [6, 7], None)}
+
+
+def test_region_outline_rings(spark):
+    from welltally.operators.outlines import region_outline_rings
+    from welltally.plans.spatial_queries import site_regions  # noqa: F401
+
+    rings = [(1, 1, False, CONCAVE), (2, 1, False, ISLAND), (1, 2, True, HOLE)]
+    cells = nearest_site_cells(sites_df(spark), boundary_df(spark, rings), sites_per_tile=1)
+    regions = spark.createDataFrame(
+        [(2.0, 2.0, "South"), (8.0, 2.0, "South"), (2.0, 8.0, "North"), (8.0, 8.0, "North")],
+        "x double, y double, region string",
+    )
+    pieces = regions.join(cells.select("x", "y", F.explode("pieces").alias("p")), ["x", "y"]).select(
+        "region", F.col("p.ring").alias("ring")
+    )
+    got = {}
+    for r in region_outline_rings(pieces).collect():
+        got.setdefault(r.region, []).append(round(r.area_m2, 6))
+    # South: mainland part with the hole (outer 50, hole -2) and the island (1); North: one ring of 34.
+    assert sorted(got["South"]) == [-2.0, 1.0, 50.0]
+    assert got["North"] == [34.0]
