@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from welltally.operators import cellgeom
 from welltally.operators.boundary import scan_boundary
 from welltally.operators.voronoi import nearest_site_cells
-from welltally.plans.spatial_queries import region_parts
+from welltally.plans.spatial_queries import region_parts, territory_pieces, territory_rings
 
 SQUARE = [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
 CONCAVE = [(0, 0), (10, 0), (10, 6), (6, 6), (6, 10), (0, 10), (0, 0)]
@@ -60,8 +60,70 @@ def test_region_parts_join_across_cells(spark):
         [(2.0, 2.0, "South"), (8.0, 2.0, "South"), (2.0, 8.0, "North"), (8.0, 8.0, "North")],
         "x double, y double, region string",
     )
-    parts = region_parts(cells, regions).groupBy("region").agg(F.count_distinct("component").alias("n"))
-    assert {r.region: r.n for r in parts.collect()} == {"South": 2, "North": 1}
+    parts = region_parts(territory_rings(cells, regions))
+    assert {r.region: (r.n_parts, r.n_holes) for r in parts.collect()} == {"South": (2, 1), "North": (1, 0)}
+
+
+def test_parts_touching_at_one_corner_stay_apart(spark):
+    # Sites a and d share a region; their cells meet b's and c's only at the centre point.
+    cells = nearest_site_cells(sites_df(spark), boundary_df(spark, [(1, 1, False, SQUARE)]), sites_per_tile=1)
+    regions = spark.createDataFrame(
+        [(2.0, 2.0, "Diagonal"), (8.0, 8.0, "Diagonal"), (8.0, 2.0, "Other"), (2.0, 8.0, "Other")],
+        "x double, y double, region string",
+    )
+    rings = territory_rings(cells, regions)
+    got = sorted((r.region, round(r.area_m2, 6), r.n_vertices, r.closed) for r in rings.collect())
+    assert got == [("Diagonal", 25.0, 4, True)] * 2 + [("Other", 25.0, 4, True)] * 2
+
+
+def test_territory_rings_match_brute_force_on_random_sites(spark):
+    rng = np.random.default_rng(11)
+    pts = rng.uniform(0, 1000, size=(200, 2))
+    labels = rng.choice(["East", "West", "Hill"], size=200, p=[0.6, 0.3, 0.1])
+    outline = [(0, 0), (1000, 0), (1000, 1000), (0, 1000), (0, 0)]
+    lake = [(300, 300), (300, 400), (400, 400), (400, 300), (300, 300)]
+    sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    cells = nearest_site_cells(sites, boundary_df(spark, [(1, 1, False, outline), (1, 2, True, lake)]), sites_per_tile=4)
+    regions = spark.createDataFrame(
+        [(float(p[0]), float(p[1]), str(lab)) for p, lab in zip(pts, labels)], "x double, y double, region string"
+    )
+    rings = territory_rings(cells, regions).collect()
+    assert all(r.closed for r in rings)
+    # Brute force: pieces joined wherever they share an edge, counted per region.
+    pieces = territory_pieces(cells, regions).collect()
+    parent = list(range(len(pieces)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    owner, area, perimeter = {}, {}, {}
+    for i, p in enumerate(pieces):
+        pts_i = [(round(q.x * 1000), round(q.y * 1000)) for q in p.ring]
+        area[p.region] = area.get(p.region, 0.0) + cellgeom.ring_area(np.array([(q.x, q.y) for q in p.ring[:-1]]))
+        perimeter[p.region] = perimeter.get(p.region, 0.0) + sum(
+            np.hypot(b.x - a.x, b.y - a.y) for a, b in zip(p.ring, p.ring[1:])
+        )
+        for a, b in zip(pts_i, pts_i[1:]):
+            key = (p.region, min(a, b), max(a, b))
+            if key in owner:
+                parent[find(i)] = find(owner[key])
+            else:
+                owner[key] = i
+    want_parts = {}
+    for root in {find(i) for i, p in enumerate(pieces) if not p.is_hole}:
+        want_parts[pieces[root].region] = want_parts.get(pieces[root].region, 0) + 1
+    got_parts, got_area = {}, {}
+    for r in rings:
+        got_area[r.region] = got_area.get(r.region, 0.0) + r.area_m2
+        if r.area_m2 > 0:
+            got_parts[r.region] = got_parts.get(r.region, 0) + 1
+    assert got_parts == want_parts
+    # Vertices are snapped to a 1 mm grid, which moves an area by at most perimeter * 1 mm.
+    for region, want in area.items():
+        assert abs(got_area[region] - want) <= perimeter[region] * 1e-3
 
 
 def test_single_site_owns_the_box(spark):
