@@ -206,3 +206,26 @@ def test_region_outline_rings(spark):
     # South: mainland part with the hole (outer 50, hole -2) and the island (1); North: one ring of 34.
     assert sorted(got["South"]) == [-2.0, 1.0, 50.0]
     assert got["North"] == [34.0]
+
+
+def test_outline_rings_keep_open_chains_and_vertex_order(spark):
+    from welltally.operators.outlines import region_outline_rings
+
+    def ring(points):
+        return [{"x": float(x), "y": float(y)} for x, y in points]
+
+    pieces = spark.createDataFrame(
+        [
+            # Two unit squares of one region sharing an edge: one ring of six vertices.
+            ("A", ring([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)])),
+            ("A", ring([(1, 0), (2, 0), (2, 1), (1, 1), (1, 0)])),
+            # A piece that does not close, as left by an edge that failed to match.
+            ("B", ring([(5, 5), (6, 5), (6, 6), (5.5, 7)])),
+        ],
+        "region string, ring array<struct<x:double,y:double>>",
+    )
+    got = {r.region: r for r in region_outline_rings(pieces).collect()}
+    assert got["A"].closed and got["A"].area_m2 == pytest.approx(2.0)
+    assert [(p.x, p.y) for p in got["A"].ring] == [(0, 0), (1, 0), (2, 0), (2, 1), (1, 1), (0, 1), (0, 0)]
+    assert not got["B"].closed
+    assert [(p.x, p.y) for p in got["B"].ring] == [(5, 5), (6, 5), (6, 6), (5.5, 7)]
