@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from welltally.functions.text import clean_text
+from welltally.session import broadcast_if_small
 
 SHEET_KEY = ["source_file", "sheet_seq", "row_no"]
 TEXT_COLUMNS = [
@@ -73,8 +74,9 @@ def drop_redeliveries(rows: DataFrame) -> DataFrame:
 
 
 def manifest_fields(manifest: DataFrame) -> DataFrame:
-    """The per-sheet fields stamped on every row; one row per sheet, fixed size."""
-    return F.broadcast(manifest.select("sheet_seq", "report_date", "layout", "age_unit"))
+    """The per-sheet fields stamped on every row; one row per sheet, broadcast
+    after a size check."""
+    return broadcast_if_small(manifest.select("sheet_seq", "report_date", "layout", "age_unit"))
 
 
 def ingest_with_blocks(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -94,14 +96,14 @@ def ingest_snapshot_rows(rows: DataFrame, manifest: DataFrame, block_rows: int =
 
 def quarantined_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows whose sheet is not in the manifest, kept apart as delivered."""
-    return rows.join(F.broadcast(manifest.select("sheet_seq")), "sheet_seq", "left_anti")
+    return rows.join(broadcast_if_small(manifest.select("sheet_seq")), "sheet_seq", "left_anti")
 
 
 def ingest_counts(rows: DataFrame, ingested: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per sheet: rows read, rows that were repeated deliveries, rows quarantined."""
     read = rows.groupBy("sheet_seq").agg(F.count(F.lit(1)).alias("n_read"))
     kept = ingested.groupBy("sheet_seq").agg(F.count(F.lit(1)).alias("n_distinct"))
-    known = F.broadcast(manifest.select("sheet_seq", F.lit(True).alias("_known")))
+    known = broadcast_if_small(manifest.select("sheet_seq", F.lit(True).alias("_known")))
     return (
         read.join(kept, "sheet_seq", "left")
         .join(known, "sheet_seq", "left")

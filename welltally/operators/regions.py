@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welltally.functions.text import clean_text, mask_subtotal_label, slug_region
+from welltally.session import broadcast_if_small
 
 # Order in which rows are "first" at a site: sheet stacking order, then file,
 # then sheet row, then the key row that gave the region.
@@ -15,9 +16,9 @@ FIRST_ROW_ORDER = ["sheet_seq", "source_file", "row_no", "key_row"]
 def apply_aliases(df: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
     """Replace names found in the alias table (exact text); others pass through.
 
-    The alias table is a fixed handful of spelling fixes, so it is broadcast.
+    The alias table is a handful of spelling fixes, broadcast after a size check.
     """
-    table = F.broadcast(aliases.select(F.col("alias").alias("_alias"), F.col("region").alias("_alias_to")))
+    table = broadcast_if_small(aliases.select(F.col("alias").alias("_alias"), F.col("region").alias("_alias_to")))
     joined = df.join(table, F.col(column) == F.col("_alias"), "left")
     return joined.withColumn(column, F.coalesce("_alias_to", column)).drop("_alias", "_alias_to")
 
@@ -28,14 +29,15 @@ def slug_and_alias(df: DataFrame, aliases: DataFrame, column: str = "region") ->
 
 
 def attach_rank(df: DataFrame, levels: DataFrame, column: str = "region", rank_col: str = "region_rank") -> DataFrame:
-    """Report rank of an exactly equal level name, else NULL. Levels are fixed (6 rows)."""
-    table = F.broadcast(levels.select(F.col("region").alias("_level"), F.col("rank").alias(rank_col)))
+    """Report rank of an exactly equal level name, else NULL. Levels are a few
+    rows, broadcast after a size check."""
+    table = broadcast_if_small(levels.select(F.col("region").alias("_level"), F.col("rank").alias(rank_col)))
     return df.join(table, F.col(column) == F.col("_level"), "left").drop("_level")
 
 
 def fill_from_lookup(rows: DataFrame, location_regions: DataFrame) -> DataFrame:
     """Missing region from the fixed site lookup (exact location text)."""
-    lookup = F.broadcast(
+    lookup = broadcast_if_small(
         location_regions.select(F.col("location").alias("_lk_location"), F.col("region").alias("_lk_region"))
     )
     joined = rows.join(lookup, F.col("location") == F.col("_lk_location"), "left")

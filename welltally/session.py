@@ -57,6 +57,27 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Largest estimated size (bytes) a lookup may have and still be broadcast by
+# name; beyond it the join is left to adaptive execution.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``: file sizes for a table read
+    from storage, scaled by the columns kept. No job runs."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast when its estimated size is within
+    ``limit``; a larger one is returned unmarked, so the join is planned from
+    measured sizes (a shuffle join if it stays large)."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from welltally.operators.ingest import INGESTED_COLUMNS, SHEET_KEY, conform_text, manifest_fields
 from welltally.plans.report import Report
-from welltally.session import is_file, path_exists, stage_root
+from welltally.session import broadcast_if_small, is_file, path_exists, stage_root
 from welltally.sources.stages import StageStore, new_stamp
 from welltally.sources.tables import SCHEMAS, read_table, table_path
 
@@ -67,7 +67,7 @@ def merge_delivery(batch: DataFrame, manifest: DataFrame, paths: StreamPaths) ->
     """Merge one delivered batch of raw sheet rows into the conformed table."""
     cleaned = conform_text(batch)
     known = cleaned.join(manifest_fields(manifest), "sheet_seq", "inner").select(*INGESTED_COLUMNS)
-    unknown = cleaned.join(F.broadcast(manifest.select("sheet_seq")), "sheet_seq", "left_anti")
+    unknown = cleaned.join(broadcast_if_small(manifest.select("sheet_seq")), "sheet_seq", "left_anti")
     # The snapshot date is a key column too, so the anti join against the
     # table prunes to the partitions the batch touches.
     _merge_new(known, paths.rows, [*SHEET_KEY, "report_date"], ("report_date",))
