@@ -4,7 +4,7 @@ No document belongs to one domain for sure: a classifier trained on a labelled
 table predicts how likely each is. Every document gets a rate, the number of
 times it is expected in the mix. Rates start at one and are moved by projected
 gradient steps until the domains' expected token totals match their targets;
-no rate falls below zero. A step depends only on the totals, one short row, so
+no rate falls below zero or rises above ``MAX_RATE``. A step depends only on the totals, one short row, so
 documents' rates are recomputed from the steps and never stored between them.
 """
 
@@ -24,18 +24,20 @@ FIT_ROWS = 10_000
 MAX_STEPS = 20
 TOLERANCE = 1e-3
 NEARLY_WHOLE = 0.05
+MAX_RATE = 4.0  # repeats of one text teach little beyond this
 
 
 def words(text: Column) -> Column:
-    """Lower-case words of a text, without punctuation at their ends."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s.,]+")
+    """Lower-case words of a text, and runs of marks that follow them as words of their own."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s.,]+|(?<=\pL)(?=[^\pL\s.,])")
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str) -> tuple[PipelineModel | None, list[str]]:
     """A word classifier trained on at most ``FIT_ROWS`` rows of ``labelled``
     (id, domain), chosen by the hash of their id, and the domains in order."""
-    sample = labelled.where(F.col("domain").isNotNull()).dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col)
-    chosen = materialize(sample.select(id_col, "domain").limit(FIT_ROWS), "domain-sample")
+    known = labelled.where(F.col("domain").isNotNull()).groupBy(id_col).agg(F.min("domain").alias("domain"))
+    known = known.join(docs.select(id_col), id_col, "left_semi").orderBy(F.xxhash64(id_col), id_col)
+    chosen = materialize(known.limit(FIT_ROWS), "domain-sample")
     domains = [r.domain for r in chosen.select("domain").distinct().orderBy("domain").collect()]
     if len(domains) < 2:
         return None, domains
@@ -44,7 +46,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
         words(F.col(text_col)).alias("words"), number.alias("label")
     )
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 15, binary=True)
-    model = LogisticRegression(featuresCol="counts", family="multinomial", regParam=1e-3, maxIter=40)
+    model = LogisticRegression(featuresCol="counts", family="multinomial", regParam=1e-3, elasticNetParam=1.0, maxIter=40)
     return Pipeline(stages=[counts, model]).fit(materialize(rows, "domain-words")), domains
 
 
@@ -65,7 +67,7 @@ def rate(steps: list[np.ndarray]) -> Column:
     out = F.lit(1.0)
     for step in steps:
         change = sum((F.col("posteriors")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
-        out = F.greatest(F.lit(0.0), out - change)
+        out = F.least(F.lit(MAX_RATE), F.greatest(F.lit(0.0), out - change))
     return out
 
 
@@ -109,7 +111,8 @@ def mix(
     """(id, tokens, posteriors, rate, n_copies) of every row of ``docs``.
 
     ``labelled`` gives the domain of some documents, ``weights`` each domain's
-    target share of tokens (0 if missing). A null text has no tokens. With
+    target share of tokens (0 if missing). Only domains that some document of
+    ``docs`` is labelled with count. A null text has no tokens. With
     fewer than two labelled domains every rate is one.
     """
     rows, domains = domain_posteriors(docs, labelled, id_col, text_col)
