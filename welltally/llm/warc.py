@@ -222,7 +222,9 @@ def read_bundles(spark: SparkSession, index: DataFrame) -> DataFrame:
             ("payload", pa.binary()),
         ]
     )
-    return frames.repartition("path", "frame").sortWithinPartitions("path", "frame").mapInArrow(
+    # A set number of tasks: index rows are small, the frames they name are not.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frames.repartition(n_tasks, "path", "frame").sortWithinPartitions("path", "frame").mapInArrow(
         read,
         "record_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary",
     )
