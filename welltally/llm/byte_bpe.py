@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from welltally.llm.word_cache import WordCache, of_worker
-
 # Pre-token pattern that belongs to the vocabulary's rank file.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,26 +74,29 @@ def own_piece(number: int, chunk: str) -> str:
     return chunk[next_seam(chunk, 1) :] if number else chunk
 
 
-def word_cache(ranks: bytes) -> WordCache:
-    codec = encoding(ranks)
-    return WordCache(lambda texts: [codec.encode_ordinary(t) for t in texts], "<i4")
+def slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in short arrays, so that results never hold a whole batch."""
+    for batch in batches:
+        for a in range(0, max(len(batch), 1), rows):
+            yield batch.slice(a, rows)
 
 
-def _encode(cache: WordCache, texts: list[str]) -> pa.Array:
-    ids = [cache.encode(t) for t in texts]
+def _encode(codec, texts: list[str]) -> pa.Array:
+    ids = [codec.encode_to_numpy(t, disallowed_special=()) for t in texts]
     offsets = np.zeros(len(ids) + 1, np.int32)
-    np.cumsum([len(x) // 4 for x in ids], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+    np.cumsum([len(x) for x in ids], out=offsets[1:])
+    flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
 def encode_text(ranks, text: Column) -> Column:
-    """Token ids (array<int>) of a text column; ``ranks`` is a broadcast dictionary with the rank file as ``definition``."""
+    """Token ids (array<int>) of a text column; ``ranks`` is a broadcast rank file."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = of_worker(ranks, word_cache)
-        for texts in batches:
-            yield _encode(cache, texts.to_pylist())
+        codec = encoding(ranks.value)
+        for texts in slices(batches):
+            yield _encode(codec, texts.to_pylist())
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -105,9 +106,9 @@ def encode_chunk(ranks, number: Column, chunk: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cache = of_worker(ranks, word_cache)
+        codec = encoding(ranks.value)
         for numbers, chunks in batches:
-            yield _encode(cache, list(map(own_piece, numbers.to_pylist(), chunks.to_pylist())))
+            yield _encode(codec, list(map(own_piece, numbers.to_pylist(), chunks.to_pylist())))
 
     return encode(number, chunk)
 
@@ -117,8 +118,8 @@ def decode_tokens(ranks, ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = encoding(ranks.value["definition"])
-        for lists in batches:
+        codec = encoding(ranks.value)
+        for lists in slices(batches):
             ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
             yield pa.array(
                 [codec.decode_bytes(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()
@@ -142,7 +143,7 @@ def encode_documents(
     as often as it occurs; other columns are ignored.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast({"definition": read_ranks(ranks_path)})
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     is_long = F.octet_length("_text") > chunk_chars
     short = rows.where(~is_long).select("_id", encode_text(ranks, F.col("_text")).alias("token_ids"))
@@ -179,5 +180,5 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Adds ``decoded`` (binary) to rows that have ``token_ids``."""
-    ranks = encoded.sparkSession.sparkContext.broadcast({"definition": read_ranks(ranks_path)})
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     return encoded.withColumn("decoded", decode_tokens(ranks, F.col("token_ids")))

@@ -33,9 +33,9 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of the ids' decimal digits, joined by one space."""
     digits: dict[int, str] = {}
-    for lists in batches:
+    for lists in byte_bpe.slices(batches):
         ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        digits.update((i, str(i)) for i in np.unique(flat).tolist())
+        digits.update((i, str(i)) for i in np.unique(flat[ends[0] : ends[-1]]).tolist())
         lines = (" ".join(map(digits.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:], strict=False))
         yield pa.array([hashlib.sha256(line.encode()).hexdigest() for line in lines], pa.string())
 
