@@ -229,3 +229,13 @@ def test_outline_rings_keep_open_chains_and_vertex_order(spark):
     assert [(p.x, p.y) for p in got["A"].ring] == [(0, 0), (1, 0), (2, 0), (2, 1), (1, 1), (0, 1), (0, 0)]
     assert not got["B"].closed
     assert [(p.x, p.y) for p in got["B"].ring] == [(5, 5), (6, 5), (6, 6), (5.5, 7)]
+
+
+def test_boundary_scan_takes_unclosed_and_empty_rings(spark):
+    from welltally.operators.boundary import ring_checks
+
+    square = [(100.0, 100.0), (110.0, 100.0), (110.0, 110.0), (100.0, 110.0)]
+    rows = [(1, 1, False, square), (1, 2, False, [*square, square[0]]), (2, 1, False, [])]
+    rings = spark.createDataFrame(rows, "part_id int, ring_id int, is_hole boolean, ring array<struct<x:double,y:double>>")
+    found = {(r.part_id, r.ring_id): (r.area_m2, r.n_vertices, r.valid) for r in ring_checks(rings).collect()}
+    assert found == {(1, 1): (100.0, 4, False), (1, 2): (100.0, 4, True), (2, 1): (0.0, 0, False)}

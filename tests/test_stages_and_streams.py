@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from welltally.operators.ingest import INGESTED_COLUMNS
+from welltally.plans.refresh import ingest_sheet, replace_snapshot
 from welltally.plans.report import Report
 from welltally.sources.stages import StageStore
 from welltally.streaming.jobs import StreamPaths, run_row_stream
@@ -49,3 +50,37 @@ def test_stream_merges_each_row_once_and_resumes(spark, sf0001, scratch):
     # A restart with nothing new changes nothing.
     run_row_stream(spark, sf0001, source, paths, files_per_batch=1)
     assert spark.read.parquet(paths.rows).count() == expected.count()
+
+
+def test_stream_starts_with_a_delivery_of_unknown_sheets_only(spark, sf0001, scratch):
+    raw = spark.read.schema(SCHEMAS["snapshot_rows"]).parquet(os.path.join(sf0001, "snapshot_rows.parquet"))
+    source = os.path.join(scratch, "deliveries")
+    paths = StreamPaths.under(os.path.join(scratch, "stream"))
+    # Made up for the test: rows of a sheet that no manifest names come first.
+    raw.limit(20).withColumn("sheet_seq", F.lit(99)).coalesce(1).write.parquet(os.path.join(source, "batch=0"))
+    run_row_stream(spark, sf0001, source, paths)
+    known = raw.where("sheet_seq = 3").dropDuplicates(["source_file", "sheet_seq", "row_no"])
+    known.coalesce(1).write.parquet(os.path.join(source, "batch=1"))
+    run_row_stream(spark, sf0001, source, paths)
+    assert spark.read.parquet(paths.rows).count() == known.count()
+
+
+def test_replacing_a_sheet_leaves_others_of_its_date_and_an_empty_one_clears_it(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "tables")
+    for name in ("snapshot_rows", "snapshot_manifest", "well_keys", "well_registry", "registry_patches", "well_lonlat",
+                 "location_regions", "region_aliases", "region_levels", "boundary_rings"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        if name == "snapshot_manifest":  # made up for the test: sheets 6 and 7 share a date
+            day = table.where("sheet_seq = 6").first().report_date
+            table = table.withColumn("report_date", F.when(F.col("sheet_seq") == 7, F.lit(day)).otherwise(F.col("report_date")))
+        if name == "snapshot_rows":
+            table = table.where("sheet_seq in (6, 7)")
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    ingested, store = StageStore(spark, f"{scratch}/ingested"), StageStore(spark, f"{scratch}/stages")
+    ingest_sheet(spark, folder, ingested, 6)
+    rebuilt = rows_of(replace_snapshot(spark, folder, ingested, store, 7))
+    assert rebuilt == rows_of(Report(spark, folder).region_stats.select(*store.read("region_stats").columns))
+    assert rows_of(replace_snapshot(spark, folder, ingested, store, 7)) == rebuilt
+    kept = ingested.read("sheet-6").count()
+    replace_snapshot(spark, folder, ingested, store, 5)
+    assert ingested.read("sheet-6").count() == kept > 0 and ingested.read("sheet-5").count() == 0

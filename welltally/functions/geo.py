@@ -118,19 +118,19 @@ def ring_to_lonlat(ring: Column | str, spec: AlbersSpec = PROVINCIAL_ALBERS) ->
 
 
 def ring_signed_area(ring: Column | str) -> Column:
-    """Shoelace area of a closed ring (positive when counter-clockwise)."""
+    """Shoelace area of a ring (positive when counter-clockwise). The edge from
+    the last vertex back to the first counts, so an unclosed ring has the area
+    of the closed one; an empty ring has none."""
     r = col_of(ring)
-    n = F.size(r)
-    heads = F.slice(r, 1, n - 1)
-    tails = F.slice(r, 2, n - 1)
-    terms = F.zip_with(heads, tails, lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])
+    tails = F.concat(F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))), F.slice(r, 1, 1))
+    terms = F.zip_with(r, tails, lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])
     return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v) / 2
 
 
 def ring_is_closed(ring: Column | str) -> Column:
     r = col_of(ring)
-    first, last = F.element_at(r, 1), F.element_at(r, -1)
-    return (first["x"] == last["x"]) & (first["y"] == last["y"])
+    first, last = F.try_element_at(r, F.lit(1)), F.try_element_at(r, F.lit(-1))
+    return F.coalesce((first["x"] == last["x"]) & (first["y"] == last["y"]), F.lit(False))
 
 
 def planar_distance(a: Column | str, b: Column | str) -> Column:

@@ -202,7 +202,7 @@ def region_series(stats: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_wells(located: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_active_wells(located: DataFrame, relative_error: float = 0.004) -> DataFrame:
     """HyperLogLog estimate of distinct registry numbers per region and snapshot.
 
     NULL numbers count as one value, as in the exact statistic: the sketch

@@ -55,7 +55,8 @@ def _merge_new(df: DataFrame, target: str, key: list[str], partition_by: tuple[s
     spark = df.sparkSession
     fresh = df.dropDuplicates(key)
     if path_exists(spark, target):
-        have = spark.read.parquet(target).select(*key)
+        # With the schema given, a table that has no rows yet can be read too.
+        have = spark.read.schema(df.schema).parquet(target).select(*key)
         fresh = fresh.join(have, key, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
@@ -63,13 +64,18 @@ def _merge_new(df: DataFrame, target: str, key: list[str], partition_by: tuple[s
     writer.parquet(target)
 
 
+def merged_rows(spark: SparkSession, manifest: DataFrame, paths: StreamPaths) -> DataFrame:
+    """The conformed table as it stands, also before its first row."""
+    empty = conform_text(spark.createDataFrame([], SCHEMAS["snapshot_rows"]))
+    schema = empty.join(manifest_fields(manifest), "sheet_seq").select(*INGESTED_COLUMNS).schema
+    return spark.read.schema(schema).parquet(paths.rows).select(*INGESTED_COLUMNS)
+
+
 def merge_delivery(batch: DataFrame, manifest: DataFrame, paths: StreamPaths) -> None:
     """Merge one delivered batch of raw sheet rows into the conformed table."""
     cleaned = conform_text(batch)
     known = cleaned.join(manifest_fields(manifest), "sheet_seq", "inner").select(*INGESTED_COLUMNS)
     unknown = cleaned.join(broadcast_if_small(manifest.select("sheet_seq")), "sheet_seq", "left_anti")
-    # The snapshot date is a key column too, so the anti join against the
-    # table prunes to the partitions the batch touches.
     _merge_new(known, paths.rows, [*SHEET_KEY, "report_date"], ("report_date",))
     _merge_new(unknown, paths.quarantine, SHEET_KEY)
 
@@ -103,7 +109,7 @@ def run_row_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_delivery(batch, manifest, paths)
         if store is not None and path_exists(spark, paths.rows):
-            rows = spark.read.parquet(paths.rows).select(*SCHEMAS["snapshot_rows"].fieldNames())
+            rows = merged_rows(spark, manifest, paths).select(*SCHEMAS["snapshot_rows"].fieldNames())
             stats = Report(spark, data_dir, snapshot_rows=rows).region_stats
             store.write("region_stats", stats)
 
@@ -122,7 +128,7 @@ def stream_snapshot_rows(spark: SparkSession, data_dir: str, source: str | None
     sheet-row table itself, read as a stream)."""
     paths = StreamPaths.fresh(spark)
     run_row_stream(spark, data_dir, source or table_path(data_dir, "snapshot_rows"), paths)
-    return spark.read.parquet(paths.rows).select(*INGESTED_COLUMNS)
+    return merged_rows(spark, read_table(spark, data_dir, "snapshot_manifest"), paths)
 
 
 def stream_region_stats(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
