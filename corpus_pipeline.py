@@ -23,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     stats = materialize(measured.select("doc_id", "_s.*"), "rule-statistics")
     model = quality_rules.fit(stats, jobs.read(spark, data_dir, "labels"))
     # The texts are measured again: that costs less than shuffling them.
-    return quality_rules.judge(measured, model, "_s.").where("kept").select(*docs.columns)
+    return measured.where(quality_rules.verdict(model, "_s.")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -150,10 +150,13 @@ def fit(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_co
     return model
 
 
-def judge(rows: DataFrame, model: QualityModel, stats: str = "") -> DataFrame:
-    """Adds ``base_failed``, ``anomaly`` and ``kept``."""
-    return (
-        rows.withColumn("base_failed", base_failed(stats))
-        .withColumn("anomaly", model.score(stats))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= F.lit(float(model.threshold))))
+def verdict(model: QualityModel, stats: str = "") -> Column:
+    """Whether a text is kept, from its statistics."""
+    return ~base_failed(stats) & (model.score(stats) <= F.lit(float(model.threshold)))
+
+
+def judge(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """Adds ``base_failed``, ``anomaly`` and ``kept`` to rows of statistics."""
+    return rows.withColumns({"base_failed": base_failed(), "anomaly": model.score()}).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("anomaly") <= F.lit(float(model.threshold)))
     )

@@ -6,7 +6,7 @@ linked documents form groups. Only distinct fingerprints are compared:
 1. Two fingerprints within ``max_bits`` of each other agree on at least one of
    ``max_bits + 1`` blocks of bits, so only those that share a block meet. A
    block value held by very many fingerprints is split again by blocks of the
-   remaining bits, until no bucket is large. No pair is lost by that.
+   remaining bits, up to ``MAX_SPLITS`` times. No pair is lost by that.
 2. In a bucket, each fingerprint's Hamming distances to many reference
    fingerprints are tabulated. By the triangle inequality a pair whose tables
    differ by more than ``max_bits`` in any column cannot be close; it is
@@ -31,6 +31,7 @@ from welltally.session import materialize
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 BUCKET_ROWS = 512
+MAX_SPLITS = 3
 N_PIVOTS = 16
 SEED = 42
 
@@ -82,7 +83,9 @@ def buckets(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int = BUCK
     # A bucket is named by the bits fixed so far and their values.
     level = prints.select("fp", F.lit(0).cast("long").alias("fixed"))
     masks = [0]
-    while masks:
+    for splits in range(MAX_SPLITS):
+        if not masks:
+            return
         split = {fixed: [fixed | b for b in blocks(full & ~fixed, max_bits + 1)] for fixed in masks}
         choices = F.create_map(
             *(x for fixed, to in split.items() for x in (F.lit(_signed(fixed)), F.array(*map(F.lit, map(_signed, to)))))
@@ -91,6 +94,9 @@ def buckets(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int = BUCK
         level = level.select("fp", "fixed", F.col("fp").bitwiseAND(F.col("fixed")).alias("value"))
         key = ["fixed", "value"]
         sizes = level.groupBy(*key).count()
+        if splits == MAX_SPLITS - 1:
+            yield level.groupBy(*key).agg(F.collect_set("fp").alias("prints")).where(F.size("prints") > 1)
+            return
         large = materialize(sizes.where(F.col("count") > bucket_rows).select(*key), "simhash-large")
         small = level.join(large, key, "left_anti") if not large.isEmpty() else level
         yield small.groupBy(*key).agg(F.collect_set("fp").alias("prints")).where(F.size("prints") > 1)
@@ -98,24 +104,21 @@ def buckets(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int = BUCK
         level = level.join(large, key, "left_semi").select("fp", "fixed")
 
 
-def bucket_links(prints: np.ndarray, pivots: np.ndarray, max_bits: int) -> np.ndarray:
-    """For each fingerprint of a bucket the smallest one it is connected with."""
+def bucket_links(prints: np.ndarray, pivots: np.ndarray, max_bits: int, rows: int = 256) -> np.ndarray:
+    """For each fingerprint of a sorted bucket the smallest one it is connected
+    with. Some rows at a time are compared, so memory grows with the bucket only."""
     table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
     label = np.arange(len(prints))
-    close = np.ones((len(prints), len(prints)), bool)
-    for column in table.T:
-        close &= np.abs(column[:, None] - column) <= max_bits
-    a, b = np.nonzero(np.triu(close, 1))
-    near = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
-    a, b = a[near], b[near]
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if np.array_equal(before, label):
-            break
+    for start in range(0, len(prints), rows):
+        close = np.ones((min(rows, len(prints) - start), len(prints) - start), bool)
+        for column in table.T:
+            close &= np.abs(column[start : start + rows, None] - column[start:]) <= max_bits
+        a, b = (x + start for x in np.nonzero(np.triu(close, 1)))
+        near = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
+        for x, y in set(zip(label[a[near]].tolist(), label[b[near]].tolist(), strict=True)):
+            low, high = sorted((label[x], label[y]))
+            if low != high:
+                label[label == high] = low
     return prints[label]
 
 
