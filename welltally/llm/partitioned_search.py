@@ -27,8 +27,8 @@ BLOCK_ROWS = 8192
 def neighbour_graph(units: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray:
     """Indices of each row's ``k`` nearest other rows."""
     out = []
-    for a in range(0, len(units), 1024):
-        near = units[a : a + 1024] @ units.T
+    for a in range(0, len(units), 256):
+        near = units[a : a + 256] @ units.T
         near[np.arange(len(near)), np.arange(a, a + len(near))] = -np.inf
         out.append(np.argpartition(-near, k, axis=1)[:, :k])
     return np.concatenate(out)
