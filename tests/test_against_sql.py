@@ -99,6 +99,7 @@ def _norm_deep(v):
         ("parse_numeric_text", sql.PARSE_NUMERIC_TEXT_SQL),
         ("region_extremes", sql.REGION_EXTREMES_SQL),
         ("latest_status", sql.LATEST_STATUS_SQL),
+        ("age_distribution", sql.AGE_DISTRIBUTION_SQL),
         ("well_key_conflicts", sql.WELL_KEY_CONFLICTS_SQL),
     ],
 )

@@ -136,3 +136,25 @@ def test_five_number_summary_and_extremes(spark):
     assert five == {"North": (3.0, 7.0, 8.0, 15.0, 40.0), "West": (9.0, 9.5, 10.0, 10.5, 11.0)}
     ext = sorted((r.region, r.well_id, r.extreme) for r in group_extremes(located, ["region"], "months_since").collect())
     assert ext == [("North", 1, "min"), ("North", 5, "max"), ("West", 6, "min"), ("West", 8, "max")]
+
+
+def test_full_registry_match_keeps_both_sides(spark):
+    from welltally.operators.locate import full_registry_match
+
+    observations = spark.createDataFrame([(1, "Alder"), (2, "Birch"), (None, "Cedar")], "well_id bigint, location string")
+    registry = spark.createDataFrame(
+        [(10, "001", 1.0, None), (11, "0001", 1.0, None), (12, "009", 9.0, None), (13, None, None, None)],
+        "sys_id bigint, obs_number string, obs_number_value double, geom struct<x:double,y:double>",
+    )
+    got = {(r.location, r.sys_id, r.well_number) for r in full_registry_match(observations, registry).collect()}
+    assert got == {
+        ("Alder", 10, 1.0), ("Alder", 11, 1.0), ("Birch", None, 2.0), ("Cedar", None, None), (None, 12, 9.0), (None, 13, None)
+    }
+
+
+def test_layout_filter_passes_below_the_windows(spark):
+    sr, man, *_ = frames(spark, [sheet_row(1, 2, "North", "G", "1"), sheet_row(2, 2, None, "G", "2", fte="1")])
+    filled = with_filled_labels(ingest.ingest_with_blocks(sr, man)).where("layout = 'sectioned'")
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("= sectioned)")  # plans are printed from the result down
+    assert [r.row_no for r in filled.collect()] == [2]

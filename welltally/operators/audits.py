@@ -15,8 +15,7 @@ from welltally.functions.text import clean_text, grade_value, is_decimal_text, p
 
 
 def audit_row_counts(stacked: DataFrame) -> DataFrame:
-    """Rows per snapshot and region as the layouts give them (before any
-    region is filled in); NULL region is its own group."""
+    """Rows per snapshot and region; NULL region is its own group."""
     return stacked.groupBy("report_date", "region").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

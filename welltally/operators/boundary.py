@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welltally.functions.geo import ring_is_closed, ring_signed_area, ring_to_lonlat
+from welltally.functions.geo import ring_is_closed, ring_signed_area
 
 
 def ring_checks(boundary: DataFrame) -> DataFrame:
@@ -49,8 +49,3 @@ def scan_boundary(boundary: DataFrame) -> DataFrame:
         F.max(F.when(outer, F.col("ymax"))).alias("ymax"),
         F.bool_and("valid").alias("valid"),
     )
-
-
-def rings_to_lonlat(rings: DataFrame, ring_col: str = "ring") -> DataFrame:
-    """Reproject every vertex of every ring to degrees, inside the JVM."""
-    return rings.withColumn(ring_col, ring_to_lonlat(ring_col))

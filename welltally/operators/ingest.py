@@ -50,8 +50,9 @@ BLOCK_COL = "row_block"
 
 
 def sheet_window() -> Window:
-    """Rows of one block of one sheet, in sheet order."""
-    return Window.partitionBy("source_file", "sheet_seq", BLOCK_COL).orderBy("row_no")
+    """Rows of one block of one sheet, in sheet order. A sheet has one layout;
+    naming it lets a filter on the layout reach the rows before the shuffle."""
+    return Window.partitionBy("source_file", "sheet_seq", "layout", BLOCK_COL).orderBy("row_no")
 
 
 def conform_text(rows: DataFrame) -> DataFrame:

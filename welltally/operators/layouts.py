@@ -56,23 +56,13 @@ def with_filled_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
     return fill_down(
         ingested,
         {"filled_region": region_label, "filled_fte": fte_label},
-        ["source_file", "sheet_seq"],
+        ["source_file", "sheet_seq", "layout"],
         "row_no",
         block_rows,
         block_col,
     )
 
 
-def fill_down_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Section labels of sectioned sheets, raw (masked) and carried down."""
-    sectioned = ingested.where(F.col("layout") == "sectioned").withColumn("raw_label", mask_subtotal_label("region"))
-    block_col = BLOCK_COL if BLOCK_COL in ingested.columns else None
-    filled = fill_down(
-        sectioned, {"filled_label": "raw_label"}, ["source_file", "sheet_seq"], "row_no", block_rows, block_col
-    )
-    return filled.select("source_file", "sheet_seq", "row_no", "raw_label", "filled_label")
-
-
 # Match modes of the key-sheet join.
 _NO_MATCH = "none"
 _BY_ID = "id"

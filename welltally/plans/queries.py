@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from welltally.functions.geo import xy_to_lonlat
 from welltally.functions.text import na_text
-from welltally.operators import audits, quantiles, registry, stats
+from welltally.operators import audits, ingest, quantiles, registry, stats
 from welltally.operators.keys import well_key_conflicts as key_conflicts
 from welltally.operators.layouts import layout_view
+from welltally.operators.locate import full_registry_match as full_match
 from welltally.operators.locate import unobserved_registry_wells as unobserved
 from welltally.operators.observations import OBSERVATION_COLUMNS, sheet_outcomes
 from welltally.operators.regions import canonical_region_names as region_names
@@ -46,14 +47,14 @@ def ingest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     r = staged_report(spark, data_dir)
     ingested = _written(r, "ingested", r.ingested, ("report_date",))
     r.store.write("quarantine", r.quarantined)
-    r.store.write("ingest_counts", r.ingest_counts)
+    r.store.write("ingest_counts", ingest.ingest_counts(r.snapshot_rows, ingested, r.inputs.manifest))
     return ingested
 
 
 def sheet_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet of each file: rows ingested, observation rows produced and
     rows the layout rules dropped (labels, subtotals, filler, bad numbers)."""
-    r = Report(spark, data_dir)
+    r = staged_report(spark, data_dir, staged_tables=("ingested", "layout_rows"))
     return sheet_outcomes(r.ingested, r.observations)
 
 
@@ -83,7 +84,7 @@ def legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_region_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Report(spark, data_dir).resolved.select(
+    return staged_report(spark, data_dir).resolved.select(
         "source_file", "sheet_seq", "row_no", "well_id", "location", "region_in", "region_out"
     )
 
@@ -91,7 +92,7 @@ def impute_region_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations written partitioned by snapshot date, with per-sheet counts
     of rows kept and dropped."""
-    r = staged_report(spark, data_dir)
+    r = staged_report(spark, data_dir, staged_tables=("ingested", "layout_rows"))
     obs = _written(r, "observations", r.observations.select(*OBSERVATION_COLUMNS), ("report_date",))
     r.store.write("sheet_outcomes", sheet_outcomes(r.ingested, obs))
     return obs
@@ -269,6 +270,12 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_row_counts(Report(spark, data_dir).layout_rows)
 
 
+def resolved_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per snapshot and region once missing regions are filled in; beside
+    ``audit_row_counts`` it tells how many rows each region gained."""
+    return audits.audit_row_counts(staged_report(spark, data_dir).resolved)
+
+
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_duplicates(staged_report(spark, data_dir).located)
 
@@ -306,6 +313,12 @@ def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.distinct_sites(staged_report(spark, data_dir).located)
 
 
+def full_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation and every registry well, matched where both know the number."""
+    r = staged_report(spark, data_dir)
+    return full_match(r.observations, r.registry)
+
+
 # -- exports ----------------------------------------------------------------------
 
 

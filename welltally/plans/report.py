@@ -158,7 +158,8 @@ class Report:
         rows = self.observations.where(F.col("months_since").isNotNull())
         if as_of is not None:
             return rows.where(F.col("report_date") == F.lit(as_of))
-        return stats.at_latest(rows, self.region_stats)
+        # A well is active at a snapshot if it has a validation date.
+        return stats.at_latest(rows, self.layout_rows.where(F.col("date_validated").isNotNull()))
 
     def age_distribution(self, as_of: date | None = None) -> DataFrame:
         return quantiles.five_number_summary(self.age_rows(as_of), ["region"], "months_since")

@@ -59,7 +59,7 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
 
 # Largest estimated size (bytes) a lookup may have and still be broadcast by
 # name; beyond it the join is left to adaptive execution.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:

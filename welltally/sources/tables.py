@@ -92,11 +92,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Lookups whose size is fixed by the report's design (tens of rows at most),
-# so broadcasting them is always safe.
-FIXED_SIZE_TABLES = frozenset({"snapshot_manifest", "location_regions", "region_aliases", "region_levels"})
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of a table: ``<data_dir>/<name>.parquet`` (a file or a folder of parts)."""
     return os.path.join(data_dir, f"{name}.parquet")
