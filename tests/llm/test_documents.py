@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def test_token_files_hold_all_documents_in_order(spark, docs):
         start += r.n_tokens
 
 
+def test_words_encoded_alone_give_the_ids_of_the_whole_text():
+    cache = token_files.word_cache(token_files.read_tokenizer())
+    random = np.random.default_rng(3)
+    parts = ["a", "word", " ", "  ", "\n", "\t", ".", ",", "'s", "'ll", "3", "_", "-", "é", "e\u0301", "²", "½", "中", "।", "\u00a0"]
+    texts = ["".join(random.choice(parts, 40)) for _ in range(2000)]
+    wanted = cache.encode_each(texts)
+    assert all(np.array(ids, cache.dtype).tobytes() == cache.encode(t) for t, ids in zip(texts, wanted, strict=True))
+
+
 def test_simhash_groups(docs):
     out = simhash.near_duplicate_groups(docs).collect()
     assert len(out) == docs.count()
