@@ -157,6 +157,27 @@ def test_cells_match_brute_force_on_random_sites(spark):
         assert got[(float(p[0]), float(p[1]))] == pytest.approx(want, rel=1e-9, abs=1e-6)
 
 
+def test_isolated_site_and_crowded_corner_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    crowd = rng.uniform(0, 1, size=(400, 2))  # all in one ten-thousandth of the box
+    pts = np.concatenate([crowd, rng.uniform(0, 100, size=(60, 2)) * (0.3, 1), [[95.0, 50.0]]])
+    # A round outline with far more vertices than sites.
+    angle = np.linspace(0, 2 * np.pi, 5000, endpoint=False)
+    circle = np.stack([50 + 50 * np.cos(angle), 50 + 50 * np.sin(angle)], axis=1)
+    sites = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    cells = nearest_site_cells(sites, boundary_df(spark, [(1, 1, False, [*circle, circle[0]])]), sites_per_tile=4)
+    got = {(r.x, r.y): r for r in cells.collect()}
+    assert len(got) == len(pts)
+    low, high = np.minimum(pts.min(axis=0), circle.min(axis=0)), np.maximum(pts.max(axis=0), circle.max(axis=0))
+    for i, p in enumerate(pts):
+        poly, labels, _ = cellgeom.nearest_site_cell(tuple(p), np.delete(pts, i, axis=0), (*low, *high))
+        cell = np.array(poly) + p
+        row = got[tuple(map(float, p))]
+        assert row.cell_area_m2 == pytest.approx(abs(cellgeom.ring_area(cell)), rel=1e-9, abs=1e-9)
+        assert row.inside_area_m2 == pytest.approx(cellgeom.ring_area(cellgeom.clip_ring_convex(circle, cell)), rel=1e-7, abs=1e-7)
+    assert sum(r.inside_area_m2 for r in got.values()) == pytest.approx(cellgeom.ring_area(circle))
+
+
 def test_scan_boundary(spark):
     rings = [(1, 1, False, CONCAVE), (2, 1, False, ISLAND), (1, 2, True, HOLE), (3, 1, False, [(0, 0), (1, 1)])]
     got = {r.part_id: r for r in scan_boundary(boundary_df(spark, rings)).collect()}
