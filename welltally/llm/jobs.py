@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from welltally.llm import (
     byte_bpe,
@@ -29,7 +30,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of the ids' decimal digits, joined by one space."""
     digits: dict[int, str] = {}
