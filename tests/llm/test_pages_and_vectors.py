@@ -39,6 +39,16 @@ def test_page_text_is_the_article(spark):
     assert out == {1: "Title é\nFirst para line two\nA & bold\nx", 2: "", 3: "", 4: "plain <", 5: "deep"}
 
 
+def test_unmarked_menus_notices_and_footers_are_left_out():
+    story = ["A river town", "By A. Writer", *("The river rose again in spring, and the town moved its market uphill. " * n for n in (1, 4, 2)), "It stayed."]
+    story = [x.strip() for x in story]
+    text = f"<h1>{story[0]}</h1><p>" + "</p><p>".join(story[1:]) + "</p>"
+    around = "<div><ul><li>Home<li>Prices<li>About us</ul></div><div>This site stores settings on your device.</div>", "<div>Open daily</div><div>All rights reserved</div>"
+    for page in (f"<div>{text}</div>", text, f"<div>{text}<ul><li>salt<li>flour</ul></div>"):
+        found = html_text.main_text(f"<body><div>{around[0]}{page}{around[1]}</div></body>").split("\n")
+        assert found == story + ["salt", "flour"] * ("salt" in page)
+
+
 def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(30, 16))

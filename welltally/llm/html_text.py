@@ -2,10 +2,14 @@
 
 Markup is stripped so that every block element becomes a line. Lines inside
 elements that never hold article text (navigation, forms, comments and so on)
-keep their place but count as empty, as do lines of links outside an article. The text lengths of each few adjacent
-lines are summed; the sum surges where the article begins and dives to nothing
-where it ends. The stretches between a surge and its dive are the candidates,
-and the text between the first surge and the last dive is kept.
+keep their place but count as empty, as do lines of links outside an article.
+A page that marks its article (<article>, <main>) gives the text of that.
+
+On other pages the text lengths of each few adjacent lines are summed. The sum
+surges over the page's level where the article begins and dives below it where
+it ends; the text between the first surge and the last dive is kept. Short
+lines beside it belong to the article if they stand in the same part of the
+page as its first or last long line, and so does a heading just before it.
 """
 
 from __future__ import annotations
@@ -38,7 +42,14 @@ HIDDEN_NAMES = frozenset(
 )
 # "has-sidebar" and the like describe an element's surroundings.
 MODIFIERS = frozenset(("has", "is", "no", "with", "without"))
+# Elements that structure a text; all other blocks divide the page into parts.
+TEXT_TAGS = frozenset(
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre table tbody td tfoot th thead tr ul".split()
+)
+PART_TAGS = BLOCK_TAGS - TEXT_TAGS
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 WINDOW_LINES = 3
+FULL_CHARS = 200  # adjacent lines with so much text are never taken for a menu or footer
 
 
 class Blocks(HTMLParser):
@@ -54,6 +65,11 @@ class Blocks(HTMLParser):
         self.line: list[str] = []
         self.lines: list[str] = []
         self.inside: list[bool] = []
+        self.n_parts = 0
+        self.parts = [0]
+        self.in_heading = 0
+        self.part: list[int] = []
+        self.heading: list[bool] = []
 
     def end_line(self) -> None:
         if self.line:
@@ -61,6 +77,8 @@ class Blocks(HTMLParser):
             only_links = not self.in_article and len("".join(text.split())) <= self.link_chars
             self.lines.append("" if only_links else " ".join(text.split()))
             self.inside.append(self.in_article > 0)
+            self.part.append(self.parts[-1])
+            self.heading.append(self.in_heading > 0)
             self.line, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -77,6 +95,10 @@ class Blocks(HTMLParser):
         self.counts[tag] = self.counts.get(tag, 0) + 1
         self.hidden += hides
         self.in_article += tag in ("article", "main")
+        self.in_heading += tag in HEADINGS
+        if tag in PART_TAGS:
+            self.n_parts += 1
+            self.parts.append(self.n_parts)
 
     def named_apart(self, tag, attrs) -> bool:
         """Whether its attributes say that an element isn't part of the article."""
@@ -105,6 +127,9 @@ class Blocks(HTMLParser):
             self.counts[tag] -= 1
             self.hidden -= hides
             self.in_article -= tag in ("article", "main")
+            self.in_heading -= tag in HEADINGS
+            if tag in PART_TAGS:
+                self.parts.pop()
         del self.open[i:]
 
     def handle_endtag(self, tag):
@@ -124,21 +149,31 @@ class Blocks(HTMLParser):
             self.link_chars += len("".join(data.split()))
 
 
+def article_span(page: Blocks, window_lines: int) -> slice:
+    """The lines of the article on a page that doesn't mark it."""
+    lengths = np.array([len(t) for t in page.lines], np.int64)
+    # The page's level is the length of the line that its average character stands in.
+    level = min(FULL_CHARS, (lengths**2).sum() / lengths.sum())
+    sums = np.convolve(lengths, np.ones(window_lines, np.int64))[window_lines - 1 :]  # this line and the next ones
+    full = np.flatnonzero(sums >= level)
+    surge, dive = (int(i + lengths[i : i + window_lines].argmax()) for i in (full[0], full[-1]))
+    part, used = np.array(page.part), np.flatnonzero(lengths)
+    first = used[part[used] == part[surge]][0]
+    last = used[part[used] == part[dive]][-1]
+    before = used[used < first][-window_lines:]
+    return slice(next((i for i in before if page.heading[i]), first), last + 1)
+
+
 def main_text(html: str, window_lines: int = WINDOW_LINES) -> str:
     """The article's blocks, joined by line feeds; empty if there are none."""
     page = Blocks()
     page.feed(html)
     page.close()
     page.end_line()
-    marked = any(i and t for i, t in zip(page.inside, page.lines, strict=True))
-    lines = [t if i or not marked else "" for i, t in zip(page.inside, page.lines, strict=True)]
-    lengths = np.array([len(t) for t in lines], np.int64)
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(window_lines, np.int64))[window_lines - 1 :]  # this line and the next ones
-    full = np.concatenate([[0], sums > 0, [0]]).astype(np.int8)
-    surge, dive = np.flatnonzero(np.diff(full) == 1), np.flatnonzero(np.diff(full) == -1)
-    return "\n".join(t for t in lines[surge[0] : dive[-1]] if t)
+    lines = [t for i, t in zip(page.inside, page.lines, strict=True) if i and t]
+    if not lines and any(page.lines):
+        lines = [t for t in page.lines[article_span(page, window_lines)] if t]
+    return "\n".join(lines)
 
 
 def extract_text(html: Column) -> Column:
