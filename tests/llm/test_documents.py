@@ -122,6 +122,14 @@ def test_mix_reaches_targets(spark):
     assert out.where("n_copies < 0 or rate < 0").count() == 0
 
 
+def test_copies_keep_the_share_of_a_domain_with_low_rates(spark):
+    rows = [(i, prose(i, 30) + (" vile" if i % 2 else " mild")) for i in range(4000)]
+    labels = spark.createDataFrame([(i, "b" if i % 2 else "a") for i in range(600)], "doc_id long, domain string")
+    out = domain_mixing.mix(spark.createDataFrame(rows, "doc_id long, text string"), labels, {"a": 0.97, "b": 0.03})
+    share = out.agg(F.sum(F.expr("tokens * n_copies * (doc_id % 2)")) / F.sum(F.expr("tokens * n_copies"))).first()[0]
+    assert share == pytest.approx(0.03, abs=0.01)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int, domain string")

@@ -23,7 +23,6 @@ from welltally.session import materialize
 FIT_ROWS = 10_000
 MAX_STEPS = 20
 TOLERANCE = 1e-3
-NEARLY_WHOLE = 0.05
 MAX_RATE = 4.0  # repeats of one text teach little beyond this
 
 
@@ -98,11 +97,8 @@ def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float]) ->
 
 
 def copies(rates: Column, id_col: str) -> Column:
-    """Whole number of copies whose mean is the rate, by the hash of the id.
-    Rates within ``NEARLY_WHOLE`` of a whole number are rounded to it."""
-    nearest = F.round(rates)
-    drawn = F.floor(rates + F.pmod(F.xxhash64(F.lit("mix"), id_col), F.lit(1 << 20)) / F.lit(1 << 20))
-    return F.when(F.abs(rates - nearest) <= NEARLY_WHOLE, nearest).otherwise(drawn).cast("int")
+    """Whole number of copies whose mean is the rate, by the hash of the id."""
+    return F.floor(rates + F.pmod(F.xxhash64(F.lit("mix"), id_col), F.lit(1 << 20)) / F.lit(1 << 20)).cast("int")
 
 
 def mix(
