@@ -88,6 +88,14 @@ def test_later_passages_are_cut_and_the_rest_stays(docs):
     assert [out[i].text for i in range(8)] == ODD_TEXTS and out[11].n_deleted_lines == 0
 
 
+def test_passages_that_end_a_document_are_found_in_the_middle_of_another(spark):
+    passages = ["\n".join(prose(1000 * i + k, 7) for k in range(8)) for i in range(1, 81)]
+    ending = [(i, f"{prose(-i - 1, 30)}\n{p}") for i, p in enumerate(passages)]
+    between = [(100 + i, f"{prose(-i - 200, 30)}\n{p}\n" + "\n".join(prose(-1000 * i - k - 500, 7) for k in range(9))) for i, p in enumerate(passages)]
+    out = line_dedup.delete_repeated_passages(spark.createDataFrame([*ending, *between], "doc_id long, text string"))
+    assert {r.doc_id: r.n_deleted_lines for r in out.collect()} == {i: 8 * (i >= 100) for i, _ in [*ending, *between]}
+
+
 def test_quality_rules_reject_odd_statistics_only(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     poor = [(i, prose(i, 80).replace(" ", " ### ")) for i in range(300, 330)]

@@ -71,7 +71,8 @@ def fingerprints(
                 "next": F.lead("onward").over(by_word),
             }
         )
-        .withColumn("inside", F.filter("grams", lambda g: g.gram_end <= F.col("window_end")))
+        # A gram that its document's end cuts short runs on past the window in another copy: only whole ones count.
+        .withColumn("inside", F.filter("grams", lambda g: (g.gram_end <= F.col("window_end")) & (g.gram_end - g["at"] >= noise_words)))
         .withColumn("selected", F.when(F.expr(f"window_end - at >= {passage_words}"), F.array_min("inside")["at"]))
         .withColumn("chosen", F.array_contains(F.collect_set("selected").over(reach(1 - passage_words, 0)), F.col("at")))
         .where("chosen")
