@@ -138,6 +138,19 @@ def test_copies_keep_the_share_of_a_domain_with_low_rates(spark):
     assert share == pytest.approx(0.03, abs=0.01)
 
 
+def test_rare_domains_reach_their_target(spark, caplog):
+    rows = [(i, prose(i, 30) + (" mild" if i % 40 else " vile")) for i in range(4000)]
+    labels = spark.createDataFrame([(i, "a" if i % 40 else "b") for i in range(2000)], "doc_id long, domain string")
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    with caplog.at_level("INFO", domain_mixing.__name__):
+        out = domain_mixing.mix(table, labels, {"a": 0.8, "b": 0.2})
+    share = out.agg(F.sum(F.expr("tokens * n_copies * posteriors[1]")) / F.sum(F.expr("tokens * n_copies"))).first()[0]
+    assert share == pytest.approx(0.2, abs=0.01)
+    assert [r.levelname for r in caplog.records] == ["INFO"] and "b 0.2" in caplog.text
+    domain_mixing.report_shares({"a": 0.9, "b": 0.1}, {"a": 0.8, "b": 0.2})
+    assert caplog.records[-1].levelname == "WARNING"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int, domain string")

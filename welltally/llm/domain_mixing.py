@@ -4,12 +4,14 @@ No document belongs to one domain for sure: a classifier trained on a labelled
 table predicts how likely each is. Every document gets a rate, the number of
 times it is expected in the mix. Rates start at one and are moved by projected
 gradient steps until the domains' expected token totals match their targets;
-no rate falls below zero or rises above ``MAX_RATE``. A step depends only on the totals, one short row, so
+no rate falls below zero. A step depends only on the totals, one short row, so
 documents' rates are recomputed from the steps and never stored between them.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,7 +25,9 @@ from welltally.session import materialize
 FIT_ROWS = 10_000
 MAX_STEPS = 20
 TOLERANCE = 1e-3
-MAX_RATE = 4.0  # repeats of one text teach little beyond this
+MISS = 0.01  # a share further from its target is logged as a warning
+
+log = logging.getLogger(__name__)
 
 
 def words(text: Column) -> Column:
@@ -66,7 +70,7 @@ def rate(steps: list[np.ndarray]) -> Column:
     out = F.lit(1.0)
     for step in steps:
         change = sum((F.col("posteriors")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
-        out = F.least(F.lit(MAX_RATE), F.greatest(F.lit(0.0), out - change))
+        out = F.greatest(F.lit(0.0), out - change)
     return out
 
 
@@ -84,7 +88,7 @@ def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float]) ->
     totals = np.array([sums[f"s{i}"] or 0.0 for i in range(n)])
     wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in domains])
     if not totals.sum() or not wanted.sum():
-        return F.lit(1.0), dict(zip(domains, totals.tolist(), strict=True))
+        return F.lit(1.0), dict(zip(domains, (totals / max(totals.sum(), 1e-9)).tolist(), strict=True))
     target = wanted / wanted.max() * totals[wanted.argmax()]
     products = np.array([[sums[f"g{i}_{j}"] for j in range(n)] for i in range(n)])
     metric = np.linalg.pinv(products + 1e-9 * totals.sum() * np.eye(n))
@@ -96,6 +100,15 @@ def fit_rates(rows: DataFrame, domains: list[str], weights: dict[str, float]) ->
     return rate(steps), dict(zip(domains, (totals / max(totals.sum(), 1e-9)).tolist(), strict=True))
 
 
+def report_shares(shares: dict[str, float], weights: dict[str, float]) -> None:
+    """Log each domain's expected share of tokens beside its target, as a warning if one is missed."""
+    wanted = {d: max(0.0, weights.get(d, 0.0)) for d in shares}
+    targets = {d: w / (sum(wanted.values()) or 1.0) for d, w in wanted.items()}
+    missed = any(abs(shares[d] - t) > MISS for d, t in targets.items())
+    text = ", ".join(f"{d} {shares[d]:.4f} (target {t:.4f})" for d, t in targets.items())
+    log.log(logging.WARNING if missed else logging.INFO, "Shares of tokens in the mix: %s", text)
+
+
 def copies(rates: Column, id_col: str) -> Column:
     """Whole number of copies whose mean is the rate, by the hash of the id."""
     return F.floor(rates + F.pmod(F.xxhash64(F.lit("mix"), id_col), F.lit(1 << 20)) / F.lit(1 << 20)).cast("int")
@@ -109,9 +122,11 @@ def mix(
     ``labelled`` gives the domain of some documents, ``weights`` each domain's
     target share of tokens (0 if missing). Only domains that some document of
     ``docs`` is labelled with count. A null text has no tokens. With
-    fewer than two labelled domains every rate is one.
+    fewer than two labelled domains every rate is one. The shares reached are
+    logged beside their targets.
     """
     rows, domains = domain_posteriors(docs, labelled, id_col, text_col)
     rows = materialize(rows, "domain-posteriors")
-    rates, _ = fit_rates(rows, domains, weights)
+    rates, shares = fit_rates(rows, domains, weights)
+    report_shares(shares, weights)
     return rows.withColumn("rate", rates).withColumn("n_copies", copies(F.col("rate"), id_col))
