@@ -10,7 +10,7 @@ columns are carried along; an empty table gives empty results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.llm import byte_bpe, domain_mixing, jobs, line_dedup, quality_rules, simhash
@@ -33,10 +33,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = materialize(simhash.near_duplicate_groups(docs).select("doc_id", "component_id"), "groups")
-    others = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, one with the smallest id.
+
+    Rows delivered again under that id go, as do rows without an id if their
+    group has another row.
+    """
+    groups = materialize(simhash.near_duplicate_groups(docs), "groups")
+    # An id may stand for several texts, so rows are told by id and fingerprint.
+    marked = docs.withColumn("_print", simhash.fingerprint(F.col("text")))
+
+    def same(rows: DataFrame) -> Column:
+        return marked["doc_id"].eqNullSafe(rows["_id"]) & marked["_print"].eqNullSafe(rows["_fp"])
+
+    place = [F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_fp")]
+    others = groups.where("not doc_id <=> component_id").select(*place).distinct()
+    first = groups.where("doc_id <=> component_id")
+    repeated = first.groupBy("component").count().where("count > 1").select("component")
+    again = materialize(first.join(repeated, "component").select(*place, "component").distinct(), "repeated-rows")
+    if again.isEmpty():
+        return marked.join(others, same(others), "left_anti").select(*docs.columns)
+    one_each = marked.join(again, same(again)).dropDuplicates(["component"]).select(*docs.columns)
+    gone = others.unionByName(again.select("_id", "_fp"))
+    return marked.join(gone, same(gone), "left_anti").select(*docs.columns).unionByName(one_each)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -162,6 +162,17 @@ def test_empty_tables(spark):
     assert domain_mixing.mix(none, labels, {"a": 1.0}).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(5, a), (5, a), (7, a), (None, a), (None, b), (None, b), (6, c), (6, d), (8, d)]
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(5, a), (None, b), (6, c), (6, d)], key=str)
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows[1:4], "doc_id long, text string"), "")
+    assert list(map(tuple, out.collect())) == [(5, a)]
+
+
 def test_pipeline_keeps_columns(spark, data_root):
     import corpus_pipeline
 

@@ -154,8 +154,9 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """One row per row of ``docs``: id, ``fingerprint`` (long) and
-    ``component_id``, the smallest id linked to it directly or through others.
+    """One row per row of ``docs``: id, ``fingerprint`` (long), ``component_id``,
+    the smallest id linked to it directly or through others, and ``component``,
+    a number that tells groups apart even if ids are repeated or null.
 
     Texts without words have fingerprint 0 and are linked like any other. A
     null text counts as empty; a null id forms no smallest id unless its group
@@ -172,5 +173,5 @@ def near_duplicate_groups(
         "component", F.coalesce("component", "fp")
     )
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id")
-    return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    named = members.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id", "component")
+    return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id", "component")
