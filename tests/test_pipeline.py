@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from welltally.operators import ingest, stats
-from welltally.operators.keys import scan_well_keys
 from welltally.operators.layouts import all_layout_rows, conform_sheet_rows, with_filled_labels
 from welltally.operators.observations import resolve_regions, to_observations
 from welltally.operators.quantiles import five_number_summary, group_extremes
@@ -70,7 +69,7 @@ def test_region_resolution_cases(spark):
     lookup = [("Cedar", "South"), ("Alder", "South")]
     sr, man, wk, lr, al = frames(spark, rows, keys, lookup)
     filled = with_filled_labels(ingest.ingest_with_blocks(sr, man))
-    stacked = all_layout_rows(filled, wk, scan_well_keys(wk, al))
+    stacked = all_layout_rows(filled, wk)
     obs = to_observations(resolve_regions(stacked, lr, al))
     got = sorted((r.sheet_seq, r.well_id, r.location, r.region, r.months_since) for r in obs.collect())
     assert got == [
@@ -93,7 +92,7 @@ def test_first_row_at_site_keeps_missing_first_region(spark):
     rows2 = [sheet_row(4, 2, well="7", location="Elm"), sheet_row(4, 3, well="8", location="Oak")]
     sr, man, wk, lr, al = frames(spark, rows + rows2)
     filled = with_filled_labels(ingest.ingest_with_blocks(sr, man))
-    obs = to_observations(resolve_regions(all_layout_rows(filled, wk, scan_well_keys(wk, al)), lr, al))
+    obs = to_observations(resolve_regions(all_layout_rows(filled, wk), lr, al))
     got = sorted((r.well_id, r.region) for r in obs.collect())
     assert got == [(1, "North"), (2, "North"), (7, "North"), (8, "North")]
 
@@ -141,15 +140,19 @@ def test_five_number_summary_and_extremes(spark):
 def test_full_registry_match_keeps_both_sides(spark):
     from welltally.operators.locate import full_registry_match
 
-    observations = spark.createDataFrame([(1, "Alder"), (2, "Birch"), (None, "Cedar")], "well_id bigint, location string")
+    located = spark.createDataFrame(
+        [(1, "Alder", 10, "001"), (1, "Alder", 11, "0001"), (2, "Birch", None, None), (None, "Cedar", None, None)],
+        "well_id bigint, location string, sys_id bigint, obs_number string",
+    )
     registry = spark.createDataFrame(
         [(10, "001", 1.0, None), (11, "0001", 1.0, None), (12, "009", 9.0, None), (13, None, None, None)],
         "sys_id bigint, obs_number string, obs_number_value double, geom struct<x:double,y:double>",
     )
-    got = {(r.location, r.sys_id, r.well_number) for r in full_registry_match(observations, registry).collect()}
-    assert got == {
-        ("Alder", 10, 1.0), ("Alder", 11, 1.0), ("Birch", None, 2.0), ("Cedar", None, None), (None, 12, 9.0), (None, 13, None)
-    }
+    rows = full_registry_match(located, registry).collect()
+    assert sorted(((r.match, r.location, r.sys_id, r.well_number) for r in rows), key=repr) == sorted([
+        ("both", "Alder", 10, 1.0), ("both", "Alder", 11, 1.0), ("observation", "Birch", None, 2.0),
+        ("observation", "Cedar", None, None), ("registry", None, 12, 9.0), ("registry", None, 13, None),
+    ], key=repr)
 
 
 def test_layout_filter_passes_below_the_windows(spark):
@@ -158,3 +161,44 @@ def test_layout_filter_passes_below_the_windows(spark):
     plan = filled._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("= sectioned)")  # plans are printed from the result down
     assert [r.row_no for r in filled.collect()] == [2]
+
+
+def test_regions_stay_as_typed_until_missing_ones_are_filled(spark):
+    from welltally.operators import audits
+
+    rows = [
+        sheet_row(3, 2, grade="G", well="1", location="Alder"),
+        sheet_row(3, 3, grade="G", well="2", location="Cedar"),
+        sheet_row(3, 4, grade="G", well="3", location="Alder"),
+        sheet_row(3, 5, grade="G", well="4", location="Oak"),
+    ]
+    keys, lookup, aliases = [(1, " Nrth ", "1", "Alder")], [("Cedar", "South")], [("Nrth", "North")]
+    sr, man, wk, lr, al = frames(spark, rows, keys, lookup, aliases)
+    stacked = all_layout_rows(with_filled_labels(ingest.ingest_with_blocks(sr, man)), wk)
+    assert {r.region: r.n_rows for r in audits.audit_row_counts(stacked).collect()} == {"Nrth": 1, None: 3}
+    resolved = resolve_regions(stacked, lr, al)
+    got = {tuple(r)[1:] for r in audits.region_counts_after_imputation(resolved).collect()}
+    assert got == {("Nrth", 2, 1, 0, 1), ("South", 1, 0, 1, 0), (None, 1, 0, 0, 0)}
+    assert sorted(str(r.region) for r in to_observations(resolved).collect()) == ["None", "North", "North", "South"]
+
+
+def test_office_issues(spark):
+    from welltally.operators import audits
+
+    rows = [
+        sheet_row(3, 2, well="#12", location="Alder", months="7d", validated=dt.date(2021, 8, 1)),
+        sheet_row(3, 3, well="012", location="Alder", months="7"),
+        sheet_row(3, 3, well="012", location="Alder", months="7"),  # delivered twice
+        sheet_row(3, 4, location="Oak"),
+        sheet_row(3, 5, well="TBD"),
+        sheet_row(3, 6, well="99", months=" "),
+        sheet_row(3, 7, region="North"),  # not a well
+        sheet_row(4, 2, well="12"),  # another snapshot
+    ]
+    sr, man, *_ = frames(spark, rows)
+    registry = spark.createDataFrame([(12.0,), (12.0,), (None,)], "obs_number_value double")
+    got = sorted((r.sheet_seq, r.row_no, r.issue, r.value) for r in audits.office_issues(ingest.ingest_snapshot_rows(sr, man), registry).collect())
+    assert got == [
+        (3, 2, "bad_age", "7d"), (3, 2, "future_date", "2021-08-01"), (3, 2, "repeated_well", "#12"),
+        (3, 3, "repeated_well", "012"), (3, 4, "missing_id", None), (3, 5, "bad_id", "TBD"), (3, 6, "unregistered", "99"),
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from welltally.functions.dates import month_label, year_label
 from welltally.functions.geo import has_position
 from welltally.functions.text import clean_text, grade_value, is_decimal_text, parse_decimal, parse_well_id
+from welltally.operators.regions import FROM_LOOKUP, FROM_SITE, GIVEN
 
 
 def audit_row_counts(stacked: DataFrame) -> DataFrame:
@@ -19,6 +20,19 @@ def audit_row_counts(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy("report_date", "region").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def region_counts_after_imputation(resolved: DataFrame) -> DataFrame:
+    """Rows per snapshot and region once missing regions are filled, and how
+    many of them each step gave their region. Regions are counted as typed,
+    so ``n_given`` is the count before filling."""
+    source = F.col("region_source")
+    return resolved.groupBy("report_date", F.col("region_out").alias("region")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(source == GIVEN).alias("n_given"),
+        F.count_if(source == FROM_LOOKUP).alias("n_from_lookup"),
+        F.count_if(source == FROM_SITE).alias("n_from_site"),
+    )
+
+
 def audit_duplicates(located: DataFrame) -> DataFrame:
     """(well, snapshot) pairs with more than one located row, and their
     distinct positions sorted by x then y. Nothing is removed."""
@@ -134,6 +148,44 @@ def parse_numeric_text(ingested: DataFrame) -> DataFrame:
     )
 
 
+def office_issues(ingested: DataFrame, registry: DataFrame) -> DataFrame:
+    """What field offices have to fix: one row per sheet row and issue.
+
+    Rows with a well number or a site are checked for a missing or unreadable
+    number, a number the registry lacks, a well listed twice in one snapshot,
+    unreadable ages and costs, and validation dates after the snapshot.
+
+    The two checks that look beyond the row are made once per well number and
+    snapshot; only the numbers at fault are joined back, so a number on very
+    many rows costs one small row per task.
+    """
+    checked = ingested.where(F.col("well_id").isNotNull() | F.col("location").isNotNull()).withColumn(
+        "number", parse_well_id("well_id")
+    )
+    registered = registry.select(F.col("obs_number_value").alias("_registered")).where("_registered IS NOT NULL").distinct()
+    wells = checked.where(F.col("number").isNotNull()).groupBy("report_date", "number").agg(F.count(F.lit(1)).alias("n"))
+    faults = (
+        wells.join(registered, F.col("number").cast("double") == F.col("_registered"), "left")
+        .select("report_date", "number", (F.col("n") > 1).alias("repeated"), F.col("_registered").isNull().alias("unregistered"))
+        .where(F.col("repeated") | F.col("unregistered"))
+    )
+    rows = checked.join(faults, ["report_date", "number"], "left")
+    well, age, cost = F.col("well_id"), F.col("months_since"), F.col("initial_cost")
+    checks = {
+        "missing_id": (well.isNull(), F.lit(None).cast("string")),
+        "bad_id": (well.isNotNull() & F.col("number").isNull(), well),
+        "unregistered": (F.col("unregistered"), well),
+        "repeated_well": (F.col("repeated"), well),
+        "bad_age": (age.isNotNull() & ~is_decimal_text(age), age),
+        "bad_cost": (cost.isNotNull() & ~is_decimal_text(cost), cost),
+        "future_date": (F.col("date_validated") > F.col("report_date"), F.date_format("date_validated", "yyyy-MM-dd")),
+    }
+    found = [F.when(bad, F.struct(F.lit(issue).alias("issue"), value.alias("value"))) for issue, (bad, value) in checks.items()]
+    return rows.select(
+        "source_file", "sheet_seq", "row_no", F.explode(F.array_compact(F.array(*found))).alias("i"), "report_date", "location"
+    ).select("source_file", "sheet_seq", "row_no", "i.issue", "report_date", "location", "i.value")
+
+
 def distinct_sites(located: DataFrame) -> DataFrame:
     """Distinct exact well positions over all snapshots, with the regions labelling them."""
     return (

@@ -34,6 +34,7 @@ def fill_down(
     order_col: str,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     block_col: str | None = None,
+    labels_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``columns``: the value of the given
     expression on the nearest row at or above this one (by ``order_col``,
@@ -43,6 +44,11 @@ def fill_down(
     When ``df`` already carries the block of each row in ``block_col``
     (``floor(order_col / block_rows)``), windows partition on that column and
     reuse whatever shuffle produced it.
+
+    The block summary is taken from ``labels_from`` when given: the rows that
+    ``df`` was made from, with the same columns and possibly repeated rows.
+    Reading only their order and labels again costs less than running
+    whatever made ``df`` twice.
     """
     parts = list(partition_cols)
     raw = {name: (F.col(expr) if isinstance(expr, str) else expr) for name, expr in columns.items()}
@@ -55,7 +61,8 @@ def fill_down(
     )
     staged = staged.withColumns({f"_local_{n}": F.last(f"_raw_{n}", ignorenulls=True).over(in_block) for n in raw})
 
-    summary = staged.groupBy(*parts, blk).agg(
+    source = staged if labels_from is None else labels_from.withColumns({f"_raw_{n}": e for n, e in raw.items()})
+    summary = source.groupBy(*parts, blk).agg(
         *[
             F.max_by(f"_raw_{n}", F.when(F.col(f"_raw_{n}").isNotNull(), F.col(order_col))).alias(f"_last_{n}")
             for n in raw
@@ -66,7 +73,7 @@ def fill_down(
         *parts,
         blk,
         *[F.last(f"_last_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}") for n in raw],
-    )
+    ).where(F.coalesce(*[f"_carry_{n}" for n in raw]).isNotNull())
 
     joined = staged.join(carried, on=[*parts, blk], how="left")
     out = joined.withColumns({n: F.coalesce(f"_local_{n}", f"_carry_{n}") for n in raw})

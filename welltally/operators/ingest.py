@@ -80,11 +80,15 @@ def manifest_fields(manifest: DataFrame) -> DataFrame:
     return broadcast_if_small(manifest.select("sheet_seq", "report_date", "layout", "age_unit"))
 
 
+def conformed_blocks(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Conformed rows of known sheets as delivered, repeats included, each with its ``row_block``."""
+    known = rows.join(manifest_fields(manifest), "sheet_seq", "inner")
+    return conform_text(known).withColumn(BLOCK_COL, F.floor(F.col("row_no") / F.lit(block_rows)))
+
+
 def ingest_with_blocks(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Ingested rows plus the internal ``row_block`` column later windows share."""
-    known = rows.join(manifest_fields(manifest), "sheet_seq", "inner")
-    blocked = conform_text(known).withColumn(BLOCK_COL, F.floor(F.col("row_no") / F.lit(block_rows)))
-    return drop_redeliveries(blocked).select(*INGESTED_COLUMNS, BLOCK_COL)
+    return drop_redeliveries(conformed_blocks(rows, manifest, block_rows)).select(*INGESTED_COLUMNS, BLOCK_COL)
 
 
 def ingest_snapshot_rows(rows: DataFrame, manifest: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

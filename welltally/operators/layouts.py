@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welltally.functions.text import mask_dash, mask_subtotal_label, parse_decimal, parse_well_id
+from welltally.functions.text import clean_text, mask_dash, mask_subtotal_label, parse_decimal, parse_well_id
 from welltally.operators.filldown import fill_down
 from welltally.operators.ingest import BLOCK_COL, BLOCK_ROWS
 from welltally.operators.keys import key_regions_by_id
@@ -47,9 +47,14 @@ STAFFED_COLUMNS = [*LAYOUT_COLUMNS, "fte", "inactive"]
 CARRIED = ["key_row", "age_unit"]
 
 
-def with_filled_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def with_filled_labels(
+    ingested: DataFrame, block_rows: int = BLOCK_ROWS, delivered: DataFrame | None = None
+) -> DataFrame:
     """Add ``filled_region`` (section labels, sectioned sheets) and
-    ``filled_fte`` (staff counts, staffed sheets), each carried down its sheet."""
+    ``filled_fte`` (staff counts, staffed sheets), each carried down its sheet.
+
+    ``delivered`` may give the conformed rows before re-deliveries were
+    dropped; labels crossing a block are then looked up there."""
     region_label = F.when(F.col("layout") == "sectioned", mask_subtotal_label("region"))
     fte_label = F.when(F.col("layout") == "staffed", mask_dash("fte"))
     block_col = BLOCK_COL if BLOCK_COL in ingested.columns else None
@@ -60,6 +65,7 @@ def with_filled_labels(ingested: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
         "row_no",
         block_rows,
         block_col,
+        delivered,
     )
 
 
@@ -72,9 +78,11 @@ _BY_ID_AND_LOCATION = "id+location"
 _ANY_LOCATION = "\u0000any"
 
 
-def unified_keys(well_keys: DataFrame, keys: DataFrame) -> DataFrame:
-    """Key rows for both match modes: distinct (number, region as typed) for
-    staffed sheets, every scanned key row for graded and legacy sheets."""
+def unified_keys(well_keys: DataFrame) -> DataFrame:
+    """Key rows for both match modes: distinct (number, region) for staffed
+    sheets, every key row for graded and legacy sheets. Regions are the key
+    sheet's own trimmed text; spelling fixes wait until missing regions are
+    filled, so that counts before and after filling compare."""
     by_id = key_regions_by_id(well_keys).select(
         F.lit(_BY_ID).alias("_k_mode"),
         F.col("well_id").alias("_k_id"),
@@ -82,11 +90,11 @@ def unified_keys(well_keys: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("region").alias("_k_region"),
         "key_row",
     )
-    by_id_loc = keys.select(
+    by_id_loc = well_keys.select(
         F.lit(_BY_ID_AND_LOCATION).alias("_k_mode"),
-        F.col("well_id").alias("_k_id"),
-        F.col("location").alias("_k_loc"),
-        F.col("region").alias("_k_region"),
+        parse_well_id(clean_text("well_id")).alias("_k_id"),
+        clean_text("location").alias("_k_loc"),
+        clean_text("region").alias("_k_region"),
         F.col("row_no").alias("key_row"),
     )
     return by_id.unionByName(by_id_loc)
@@ -131,15 +139,15 @@ def merge_staffed_duplicates(rows: DataFrame) -> DataFrame:
     This runs before the key-sheet join: duplicates share a well number and so
     fan out to the same regions, and the staffed region comes only from the
     key sheet, so merging first gives the same rows as merging after, with
-    less to shuffle. Other layouts pass through untouched.
+    less to shuffle. Rows of other layouts are grouped with their row number,
+    which keeps them apart, so one pass over the rows serves all layouts.
     """
     same = [c for c in rows.columns if c != "row_no"]
-    staffed = rows.where(F.col("layout") == "staffed").groupBy(*same).agg(F.min("row_no").alias("row_no"))
-    others = rows.where(F.col("layout") != "staffed")
-    return others.unionByName(staffed.select(*rows.columns))
+    own_row = F.when(F.col("layout") != "staffed", F.col("row_no")).alias("_own_row")
+    return rows.groupBy(*same, own_row).agg(F.min("row_no").alias("row_no")).select(*rows.columns)
 
 
-def join_key_regions(rows: DataFrame, well_keys: DataFrame, keys: DataFrame) -> DataFrame:
+def join_key_regions(rows: DataFrame, well_keys: DataFrame) -> DataFrame:
     """Region from the key sheet, in one join for all layouts.
 
     A staffed row gets one row per distinct region listed for its number (a
@@ -157,7 +165,7 @@ def join_key_regions(rows: DataFrame, well_keys: DataFrame, keys: DataFrame) ->
             "_loc": F.when(layout == "staffed", F.lit(_ANY_LOCATION)).otherwise(F.col("location")),
         }
     )
-    k = unified_keys(well_keys, keys)
+    k = unified_keys(well_keys)
     cond = (
         (F.col("_mode") == F.col("_k_mode"))
         & F.col("well_id").eqNullSafe(F.col("_k_id"))
@@ -174,11 +182,13 @@ def _age():
     return F.when(F.col("age_unit") == "years", F.bround(parsed * 12, 0)).otherwise(parsed)
 
 
-def all_layout_rows(filled: DataFrame, well_keys: DataFrame, keys: DataFrame) -> DataFrame:
-    """The four conformed layouts in one table, with ``layout``, ``age_unit``
-    and ``key_row`` kept for region resolution."""
+def all_layout_rows(filled: DataFrame, well_keys: DataFrame) -> DataFrame:
+    """The four conformed layouts in one table, regions as the layouts give
+    them, with ``layout``, ``age_unit`` and ``key_row`` kept for region
+    resolution. ``filled`` is ingested rows with labels and staff counts
+    carried down."""
     merged = merge_staffed_duplicates(conform_sheet_rows(filled))
-    return join_key_regions(merged, well_keys, keys).select(*STAFFED_COLUMNS, "layout", *CARRIED)
+    return join_key_regions(merged, well_keys).select(*STAFFED_COLUMNS, "layout", *CARRIED)
 
 
 def layout_view(stacked: DataFrame, layout: str) -> DataFrame:

@@ -11,20 +11,29 @@ from welltally.operators.regions import slug_and_alias
 LOCATED_COLUMNS = [*OBSERVATION_COLUMNS, "obs_number", "sys_id", "geom"]
 
 
-def locate_observations(observations: DataFrame, registry: DataFrame, aliases: DataFrame) -> DataFrame:
+def locate_observations(
+    observations: DataFrame, registry: DataFrame, aliases: DataFrame, extract_col: str | None = None
+) -> DataFrame:
     """Every observation, left-joined to the loaded registry on the numeric
     observation number. A number registered twice gives two rows; no match
     gives NULL number and position; a missing well number matches nothing.
     Region names are slugged and canonical.
 
+    ``extract_col`` names a column that both tables have when the registry
+    holds several extracts: a row then matches wells of its own extract only.
+
     Adaptive execution broadcasts the registry side only when its measured
     size allows, and otherwise sort-merge joins, splitting skewed numbers.
     """
+    extract = F.col(extract_col) if extract_col else F.lit(None).cast("date")
     reg = registry.select(
-        F.col("obs_number_value").alias("_reg_no"), "obs_number", "sys_id", "geom"
+        F.col("obs_number_value").alias("_reg_no"), extract.alias("_extract"), "obs_number", "sys_id", "geom"
     ).where(F.col("_reg_no").isNotNull())
     slugged = slug_and_alias(observations, aliases, "region")
-    joined = slugged.join(reg, F.col("well_id").cast("double") == F.col("_reg_no"), "left")
+    matches = F.col("well_id").cast("double") == F.col("_reg_no")
+    if extract_col:
+        matches = matches & (F.col(extract_col) == F.col("_extract"))
+    joined = slugged.join(reg, matches, "left")
     return joined.select(*LOCATED_COLUMNS)
 
 
@@ -43,10 +52,24 @@ def unobserved_registry_wells(registry: DataFrame, observations: DataFrame) -> D
     )
 
 
-def full_registry_match(observations: DataFrame, registry: DataFrame) -> DataFrame:
-    """Full outer match: every observation and every registry row, matched on
-    the numeric observation number; the well number is taken from whichever
-    side has it."""
-    reg = registry.select(F.col("obs_number_value").alias("_reg_no"), "sys_id", "obs_number", "geom")
-    joined = observations.join(reg, F.col("well_id").cast("double") == F.col("_reg_no"), "full")
-    return joined.withColumn("well_number", F.coalesce(F.col("well_id").cast("double"), F.col("_reg_no"))).drop("_reg_no")
+def full_registry_match(located: DataFrame, registry: DataFrame) -> DataFrame:
+    """Located observations and the registry wells that none of them names, in
+    one table: ``match`` tells whether a row has both sides, only the
+    ``observation`` or only the ``registry`` entry, and ``well_number`` is the
+    number of whichever side there is.
+
+    ``located`` already holds the matched pairs, so only the registry's own
+    wells are added. Those without a number can't match and skip the join,
+    which would send them all to one task.
+    """
+    observed = located.select(F.col("well_id").cast("double").alias("obs_number_value")).where(
+        F.col("obs_number_value").isNotNull()
+    )
+    numbered = registry.where(F.col("obs_number_value").isNotNull()).join(observed, "obs_number_value", "left_anti")
+    rest = registry.where(F.col("obs_number_value").isNull()).select(numbered.columns).unionByName(numbered)
+    matched = F.when(F.col("sys_id").isNotNull(), "both").otherwise("observation")
+    pairs = located.select(matched.alias("match"), F.col("well_id").cast("double").alias("well_number"), *located.columns)
+    added = rest.select(
+        F.lit("registry").alias("match"), F.col("obs_number_value").alias("well_number"), "sys_id", "obs_number", "geom"
+    )
+    return pairs.unionByName(added, allowMissingColumns=True)

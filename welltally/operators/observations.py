@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welltally.functions.dates import elapsed_months
 from welltally.functions.text import grade_value
-from welltally.operators.ingest import BLOCK_ROWS
-from welltally.operators.keys import scan_well_keys
-from welltally.operators.layouts import all_layout_rows, with_filled_labels
 from welltally.operators.regions import apply_aliases, impute_regions
 
 OBSERVATION_COLUMNS = [
@@ -31,43 +28,31 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def layout_rows(filled: DataFrame, well_keys: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The four layouts conformed and stacked, regions as the layouts give them.
-    ``filled`` is ingested rows with labels and staff counts carried down."""
-    keys = scan_well_keys(well_keys, aliases)
-    return all_layout_rows(filled, well_keys, keys)
-
-
 def resolve_regions(stacked: DataFrame, location_regions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Missing regions from the site lookup, then from the first row at the
-    same site; then the alias table. Keeps ``region_in`` for auditing."""
+    same site; then the alias table. For audits, ``region_in`` and
+    ``region_out`` keep the region before and after filling, both as typed,
+    and ``region_source`` names the step that gave it."""
     resolved = impute_regions(stacked.withColumn("region_in", F.col("region")), location_regions)
     return apply_aliases(resolved.withColumn("region_out", F.col("region")), aliases, "region")
 
 
+def inactive_flag() -> Column:
+    """A well never validated counts as inactive, whatever its sheet says."""
+    return F.when(F.col("date_validated").isNull(), F.lit("Y")).otherwise(F.lit("N"))
+
+
 def to_observations(resolved: DataFrame) -> DataFrame:
     """Derived measures: recomputed age, inactive flag and grade value."""
     return resolved.withColumns(
         {
             "months_computed": elapsed_months("date_validated", "report_date"),
-            "inactive": F.when(F.col("date_validated").isNull(), F.lit("Y")).otherwise(F.lit("N")),
+            "inactive": inactive_flag(),
             "graded": grade_value("grade_code"),
         }
     ).select(*OBSERVATION_COLUMNS)
 
 
-def build_observations(
-    ingested: DataFrame,
-    well_keys: DataFrame,
-    location_regions: DataFrame,
-    aliases: DataFrame,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    filled = with_filled_labels(ingested, block_rows)
-    stacked = layout_rows(filled, well_keys, aliases)
-    return to_observations(resolve_regions(stacked, location_regions, aliases))
-
-
 def sheet_outcomes(ingested: DataFrame, observations: DataFrame) -> DataFrame:
     """Per sheet of each file: rows ingested, observation rows produced, and
     ingested rows that produced none (labels, subtotals, filler, bad ids)."""

@@ -13,6 +13,11 @@ from welltally.session import broadcast_if_small
 FIRST_ROW_ORDER = ["sheet_seq", "source_file", "row_no", "key_row"]
 
 
+# Which step gave a row its region: the sheet or its key, the fixed site
+# lookup, or the first row at the same site.
+GIVEN, FROM_LOOKUP, FROM_SITE = "given", "lookup", "site"
+
+
 def apply_aliases(df: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
     """Replace names found in the alias table (exact text); others pass through.
 
@@ -41,7 +46,10 @@ def fill_from_lookup(rows: DataFrame, location_regions: DataFrame) -> DataFrame:
         location_regions.select(F.col("location").alias("_lk_location"), F.col("region").alias("_lk_region"))
     )
     joined = rows.join(lookup, F.col("location") == F.col("_lk_location"), "left")
-    return joined.withColumn("region", F.coalesce("region", "_lk_region")).drop("_lk_location", "_lk_region")
+    found = F.when(F.col("region").isNotNull(), GIVEN).when(F.col("_lk_region").isNotNull(), FROM_LOOKUP)
+    return joined.withColumns({"region_source": found, "region": F.coalesce("region", "_lk_region")}).drop(
+        "_lk_location", "_lk_region"
+    )
 
 
 def fill_from_first_at_site(rows: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def fill_from_first_at_site(rows: DataFrame) -> DataFrame:
     missing = rows.where(F.col("region").isNull())
     filled = (
         missing.join(firsts, F.col("location").eqNullSafe(F.col("_site")), "left")
-        .withColumn("region", F.col("_first_region"))
+        .withColumns({"region": F.col("_first_region"), "region_source": F.when(F.col("_first_region").isNotNull(), FROM_SITE)})
         .drop("_site", "_first_region")
     )
     return known.unionByName(filled)
@@ -68,7 +76,7 @@ def fill_from_first_at_site(rows: DataFrame) -> DataFrame:
 
 def impute_regions(rows: DataFrame, location_regions: DataFrame) -> DataFrame:
     """Site lookup first, then the first row at the same site. A region already
-    present is never overridden."""
+    present is never overridden. Adds ``region_source``."""
     return fill_from_first_at_site(fill_from_lookup(rows, location_regions))
 
 

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from welltally.functions.geo import xy_to_lonlat
 from welltally.functions.text import na_text
-from welltally.operators import audits, ingest, quantiles, registry, stats
+from welltally.operators import audits, changes, ingest, quantiles, registry, stats
 from welltally.operators.keys import well_key_conflicts as key_conflicts
 from welltally.operators.layouts import layout_view
 from welltally.operators.locate import full_registry_match as full_match
 from welltally.operators.locate import unobserved_registry_wells as unobserved
 from welltally.operators.observations import OBSERVATION_COLUMNS, sheet_outcomes
 from welltally.operators.regions import canonical_region_names as region_names
+from welltally.operators.registry_history import RegistryHistory, position_changes
+from welltally.operators.revisions import extracts_as_registry, revised_statistics
 from welltally.plans.report import Report
 from welltally.sources import sinks
 from welltally.sources.stages import StageStore
@@ -273,7 +275,13 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolved_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per snapshot and region once missing regions are filled in; beside
     ``audit_row_counts`` it tells how many rows each region gained."""
-    return audits.audit_row_counts(staged_report(spark, data_dir).resolved)
+    return region_counts_after_imputation(spark, data_dir).select("report_date", "region", "n_rows")
+
+
+def region_counts_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts with their provenance: given in the sheets, from the
+    site lookup, or from the first row at the site."""
+    return audits.region_counts_after_imputation(staged_report(spark, data_dir).resolved)
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,10 +321,62 @@ def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.distinct_sites(staged_report(spark, data_dir).located)
 
 
-def full_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation and every registry well, matched where both know the number."""
-    r = staged_report(spark, data_dir)
-    return full_match(r.observations, r.registry)
+def registry_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every located observation and every registry well, matched where both know the number."""
+    r = staged_report(spark, data_dir, staged_tables=("layout_rows", "resolved"))
+    return full_match(r.located, r.registry)
+
+
+def office_issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row by row, what each field office has to fix before the report is run."""
+    r = staged_report(spark, data_dir, staged_tables=("ingested",))
+    return audits.office_issues(r.ingested, r.registry)
+
+
+# -- changes between snapshots -------------------------------------------------------
+
+
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many wells fell overdue, caught up, joined, left or went inactive since the snapshot before."""
+    return changes.status_changes(changes.well_states(Report(spark, data_dir).well_rows))
+
+
+def overdue_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells that stay overdue from snapshot to snapshot, for how long, and how it ended."""
+    return changes.overdue_spells(changes.well_states(Report(spark, data_dir).well_rows))
+
+
+def validation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much record each region validated since the snapshot before."""
+    return changes.validation_progress(staged_report(spark, data_dir).observations)
+
+
+# -- the registry over time -----------------------------------------------------------
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each registry well: the history is built from the older
+    extracts and the newest one is then added to it."""
+    extracts = Report(spark, data_dir).inputs.registry_extracts
+    history = RegistryHistory(StageStore.for_run(spark))
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    if newest is not None:
+        history.start(extracts.where(F.col("extract_date") < F.lit(newest)))
+        history.add(extracts, newest)
+    return history.table()
+
+
+def registry_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells whose registry position moved between extracts."""
+    i = Report(spark, data_dir).inputs
+    return position_changes(i.registry_extracts, i.patches)
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional figures with the registry of each report's day beside those with today's."""
+    r = staged_report(spark, data_dir, staged_tables=("layout_rows", "resolved"))
+    registry = extracts_as_registry(r.inputs.registry_extracts, r.inputs.patches)
+    return revised_statistics(r.observations, registry, r.inputs.aliases, r.inputs.levels, r.target)
 
 
 # -- exports ----------------------------------------------------------------------

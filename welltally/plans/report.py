@@ -19,7 +19,7 @@ from welltally.operators import ingest as ingest_ops
 from welltally.operators import observations as obs_ops
 from welltally.operators import quantiles, registry, stats
 from welltally.operators.keys import scan_well_keys
-from welltally.operators.layouts import with_filled_labels
+from welltally.operators.layouts import all_layout_rows, with_filled_labels
 from welltally.operators.locate import locate_observations
 from welltally.sources.stages import StageStore
 from welltally.sources.tables import ReportInputs
@@ -83,8 +83,9 @@ class Report:
         maintained snapshot by snapshot) can be given instead."""
         if self._filled is not None:
             return self._filled
-        blocks = ingest_ops.ingest_with_blocks(self.snapshot_rows, self.inputs.manifest, self.block_rows)
-        return self._staged("ingested", with_filled_labels(blocks, self.block_rows))
+        args = self.snapshot_rows, self.inputs.manifest, self.block_rows
+        blocks, delivered = ingest_ops.ingest_with_blocks(*args), ingest_ops.conformed_blocks(*args)
+        return self._staged("ingested", with_filled_labels(blocks, self.block_rows, delivered))
 
     @cached_property
     def ingested(self) -> DataFrame:
@@ -114,9 +115,15 @@ class Report:
 
     @cached_property
     def layout_rows(self) -> DataFrame:
-        rows = obs_ops.layout_rows(self.filled, self.inputs.well_keys, self.inputs.aliases)
+        rows = all_layout_rows(self.filled, self.inputs.well_keys)
         return self._staged("layout_rows", rows)
 
+    @cached_property
+    def well_rows(self) -> DataFrame:
+        """Observation rows with their inactive flag but unresolved regions:
+        enough, and cheaper, where only wells and dates matter."""
+        return self.layout_rows.withColumn("inactive", obs_ops.inactive_flag())
+
     @cached_property
     def resolved(self) -> DataFrame:
         rows = obs_ops.resolve_regions(self.layout_rows, self.inputs.location_regions, self.inputs.aliases)

@@ -66,7 +66,10 @@ parsed AS (
     {_num('initial_cost')} AS initial_cost, comment, filled_fte, inactive
   FROM filled
 ),
-{_KEYS_CTE},
+key_rows AS (
+  SELECT row_no, {_clean('region')} AS region, {_wid(_clean('well_id'))} AS well_id, {_clean('location')} AS location
+  FROM well_keys
+),
 keys_by_id AS (
   SELECT {_wid(_clean('well_id'))} AS well_id, {_clean('region')} AS region, min(row_no) AS key_row
   FROM well_keys GROUP BY ALL
@@ -96,7 +99,7 @@ graded AS (
   SELECT p.source_file, p.sheet_seq, p.row_no, p.report_date, p.age_unit, p.well_id, p.location, k.region,
     p.grade_code, p.date_validated, p.months_since, p.initial_cost, p.comment,
     NULL::VARCHAR AS fte, NULL::VARCHAR AS inactive, k.row_no AS key_row
-  FROM parsed p LEFT JOIN keys k
+  FROM parsed p LEFT JOIN key_rows k
     ON p.well_id IS NOT DISTINCT FROM k.well_id AND p.location IS NOT DISTINCT FROM k.location
   WHERE p.layout = 'graded' AND p.raw_id IS NOT NULL AND (p.well_id IS NOT NULL OR p.grade_code IS NOT NULL)
 ),
@@ -104,7 +107,7 @@ legacy AS (
   SELECT p.source_file, p.sheet_seq, p.row_no, p.report_date, p.age_unit, p.well_id, p.location, k.region,
     NULL::VARCHAR AS grade_code, p.date_validated, p.months_since, p.initial_cost, p.comment,
     NULL::VARCHAR AS fte, NULL::VARCHAR AS inactive, k.row_no AS key_row
-  FROM parsed p LEFT JOIN keys k
+  FROM parsed p LEFT JOIN key_rows k
     ON p.well_id IS NOT DISTINCT FROM k.well_id AND p.location IS NOT DISTINCT FROM k.location
   WHERE p.layout = 'legacy' AND p.raw_id IS NOT NULL AND p.well_id IS NOT NULL
 ),

@@ -63,6 +63,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("geom", POINT),
         ]
     ),
+    # The registry as extracted on several days.
+    "registry_extracts": T.StructType(
+        [
+            T.StructField("extract_date", T.DateType()),
+            T.StructField("sys_id", T.LongType()),
+            T.StructField("tag", T.LongType()),
+            T.StructField("obs_number", T.StringType()),
+            T.StructField("geom", POINT),
+        ]
+    ),
     "registry_patches": T.StructType(
         [T.StructField("sys_id", T.LongType()), T.StructField("obs_number", T.StringType())]
     ),
@@ -128,6 +138,10 @@ class ReportInputs:
     def registry(self) -> DataFrame:
         return self.table("well_registry")
 
+    @property
+    def registry_extracts(self) -> DataFrame:
+        return self.table("registry_extracts")
+
     @property
     def patches(self) -> DataFrame:
         return self.table("registry_patches")
