@@ -21,7 +21,9 @@ from welltally.llm import (
     simhash,
     site_quality,
     token_files,
+    tokenizer_alignment,
     warc,
+    whitening,
 )
 from welltally.session import materialize
 
@@ -99,6 +101,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioned_search.nearest(read(spark, data_dir, "embeddings"), lambda i: i % 50 == 0)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest directions of all, at unit variance."""
+    whitened = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return tokenizer_alignment.align_documents(read(spark, data_dir, "documents"))
+
+
 def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, with the evidence of its source and language section."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
