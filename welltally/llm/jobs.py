@@ -20,6 +20,7 @@ from welltally.llm import (
     quality_rules,
     simhash,
     site_quality,
+    suffix_dedup,
     token_files,
     tokenizer_alignment,
     warc,
@@ -107,6 +108,12 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitened.withColumn("deviation", F.col("deviation").cast("long"))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once long repeated strings are removed."""
+    left = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document."""
     return tokenizer_alignment.align_documents(read(spark, data_dir, "documents"))
