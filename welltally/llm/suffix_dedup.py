@@ -133,6 +133,17 @@ FOUND = "gram long, context long, first int, stop int"
 ID = np.dtype([("gram", "<i8"), ("context", "<i8"), ("first", "<i4"), ("open", "?")])
 
 
+def joined_windows(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same windows with touching and overlapping stretches joined."""
+    out: list[tuple[int, int]] = []
+    for first, stop in sorted(windows):
+        if out and first <= out[-1][1]:
+            out[-1] = out[-1][0], max(stop, out[-1][1])
+        else:
+            out.append((first, stop))
+    return out
+
+
 def _write_runs(strings: list[tuple], splitters: list[bytes], length: int) -> pa.RecordBatch:
     """Sort suffixes and cut them into front-coded runs, one for each range.
 
@@ -141,18 +152,25 @@ def _write_runs(strings: list[tuple], splitters: list[bytes], length: int) -> pa
     """
     strings.sort()
     parts: dict[int, tuple[list, list]] = {}
-    found, at = [], 0
+    repeats: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    at = 0
     while at < len(strings):
         text, end = strings[at][0], at + 1
         while end < len(strings) and strings[end][0] == text:
             end += 1
         if end - at > 1:
-            found += [{"gram": g, "context": c, "first": f, "stop": f + len(text) - length + 1} for _, g, c, f in strings[at:end]]
+            for _, gram, context, first in strings[at:end]:
+                repeats.setdefault((gram, context), []).append((first, first + len(text) - length + 1))
         texts, ids = parts.setdefault(bisect_right(splitters, text[:length]), ([], []))
         texts.append(text)
         ids.append((*strings[at][1:], end - at == 1))
         at = end
     rows = [{"part": p, **front_code(texts), "ids": np.array(ids, ID).tobytes(), "found": []} for p, (texts, ids) in parts.items()]
+    found = [
+        {"gram": gram, "context": context, "first": first, "stop": stop}
+        for (gram, context), windows in repeats.items()
+        for first, stop in joined_windows(windows)
+    ]
     rows.append({"part": None, "shared": None, "lengths": None, "rests": None, "ids": None, "found": found})
     return pa.RecordBatch.from_pylist(rows, _RUN_ARROW)
 
@@ -252,7 +270,8 @@ def remove_repeats(
     id_type = rows.schema["_id"].dataType.simpleString()
     schema = f"_id {id_type}, _mark long, gram long, context long, at long, back int, n int"
     selected = materialize(rows.select("_id", "_mark", "_data").mapInArrow(select, schema), "selected-grams")
-    repeated = selected.groupBy("gram").count().where("count > 1").select("gram")
+    # Written before it is joined: Spark can then split the rows of a frequent gram over tasks.
+    repeated = materialize(selected.groupBy("gram").count().where("count > 1").select("gram"), "grams")
     selected = materialize(selected.join(repeated, "gram"), "repeated-grams")
 
     place = F.struct("_id", "_mark", "at", "back", "n")
@@ -276,6 +295,7 @@ def remove_repeats(
 
     whole = contexts.where("copies > 1").select("gram", "context", F.lit(0).alias("first"), F.col("n").alias("stop"))
     windows = whole.unionByName(matches).groupBy("gram", "context").agg(F.collect_set(F.struct("first", "stop")).alias("w"))
+    windows = materialize(windows, "repeated-windows")
     spans = (
         selected.join(windows, ["gram", "context"])
         .select("_id", "_mark", F.transform("w", lambda w: F.struct((F.col("at") + w.first).alias("a"), (F.col("at") + w.stop + length - 1).alias("b"))).alias("s"))
