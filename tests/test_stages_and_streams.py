@@ -8,8 +8,9 @@ from welltally.operators.ingest import INGESTED_COLUMNS
 from welltally.plans.refresh import ingest_sheet, replace_snapshot
 from welltally.plans.report import Report
 from welltally.sources.stages import StageStore
-from welltally.streaming.jobs import StreamPaths, run_row_stream
-from welltally.sources.tables import SCHEMAS
+from welltally.sources.tables import SCHEMAS, read_table
+from welltally.streaming.jobs import StreamPaths, merged_rows, run_row_stream
+from welltally.streaming.stats_table import RegionStatsTable
 
 
 def rows_of(df):
@@ -84,3 +85,55 @@ def test_replacing_a_sheet_leaves_others_of_its_date_and_an_empty_one_clears_it(
     kept = ingested.read("sheet-6").count()
     replace_snapshot(spark, folder, ingested, store, 5)
     assert ingested.read("sheet-6").count() == kept > 0 and ingested.read("sheet-5").count() == 0
+
+
+def test_statistics_change_only_for_snapshots_that_a_delivery_affects(spark, sf0001, scratch):
+    raw = spark.read.schema(SCHEMAS["snapshot_rows"]).parquet(os.path.join(sf0001, "snapshot_rows.parquet"))
+    source, paths = os.path.join(scratch, "deliveries"), StreamPaths.under(os.path.join(scratch, "stream"))
+
+    def files():
+        return {d: sorted(os.listdir(f"{paths.stats}/region_stats/{d}")) for d in os.listdir(f"{paths.stats}/region_stats") if "=" in d}
+
+    def deliver(name, rows):
+        rows.coalesce(1).write.parquet(os.path.join(source, name))
+        run_row_stream(spark, sf0001, source, paths, with_stats=True)
+
+    deliver("batch=0", raw.where("sheet_seq in (2, 3)"))
+    first = files()
+    # Made up for the test: a well at a site no other sheet has, so no region depends on it.
+    one = raw.where("sheet_seq = 3 and well_id is not null").limit(1)
+    deliver("batch=1", one.withColumns({"row_no": F.lit(900_000).cast("long"), "location": F.lit("Nowhere Else")}))
+    second = files()
+    assert len(first) == 2 and sum(first[d] != second[d] for d in first) == 1
+    deliver("batch=2", raw.where("sheet_seq = 1"))  # sheet 1 comes first, so its rows may give others their region
+    merged = merged_rows(spark, read_table(spark, sf0001, "snapshot_manifest"), paths)
+    whole = Report(spark, sf0001, snapshot_rows=merged.select(*SCHEMAS["snapshot_rows"].fieldNames())).region_stats
+    assert rows_of(RegionStatsTable(spark, sf0001, paths.stats).table()) == rows_of(whole)
+
+
+def test_a_stopped_refresh_goes_on_where_it_ended(spark, sf0001, scratch, monkeypatch):
+    from welltally.plans import refresh
+
+    tables = {k: v for k, v in refresh.REPORT_TABLES.items() if k != "region_shape_areas"}
+    monkeypatch.setattr(refresh, "REPORT_TABLES", tables)
+    store, built = StageStore(spark, scratch), []
+    write = StageStore.write
+
+    def stops_once(self, name, *args):
+        if name == "region_stats" and name not in built:
+            built.append(name)
+            raise InterruptedError
+        built.append(name)
+        return write(self, name, *args)
+
+    monkeypatch.setattr(StageStore, "write", stops_once)
+    report = Report(spark, sf0001)
+    try:
+        refresh.refresh_tables(report, store)
+    except InterruptedError:
+        pass
+    out = refresh.refresh_tables(report, store)
+    assert built == [*list(tables)[:5], "region_stats", *list(tables)[5:]]
+    assert rows_of(out["network_stats"]) == rows_of(report.network_stats)
+    refresh.refresh_tables(report, store, frozenset({"located"}))
+    assert built[-4:] == ["region_stats", "network_stats", "latest_status", "age_distribution"]

@@ -28,12 +28,14 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def resolve_regions(stacked: DataFrame, location_regions: DataFrame, aliases: DataFrame) -> DataFrame:
+def resolve_regions(
+    stacked: DataFrame, location_regions: DataFrame, aliases: DataFrame, firsts: DataFrame | None = None
+) -> DataFrame:
     """Missing regions from the site lookup, then from the first row at the
     same site; then the alias table. For audits, ``region_in`` and
     ``region_out`` keep the region before and after filling, both as typed,
     and ``region_source`` names the step that gave it."""
-    resolved = impute_regions(stacked.withColumn("region_in", F.col("region")), location_regions)
+    resolved = impute_regions(stacked.withColumn("region_in", F.col("region")), location_regions, firsts)
     return apply_aliases(resolved.withColumn("region_out", F.col("region")), aliases, "region")
 
 

@@ -52,18 +52,34 @@ def fill_from_lookup(rows: DataFrame, location_regions: DataFrame) -> DataFrame:
     )
 
 
-def fill_from_first_at_site(rows: DataFrame) -> DataFrame:
+def first_rows_at_sites(rows: DataFrame) -> DataFrame:
+    """Per snapshot and site, its first row's ``place`` and region, and how many
+    of its rows lack a region (``n_missing``)."""
+    place = F.struct(*[F.col(c) for c in FIRST_ROW_ORDER])
+    return rows.groupBy("report_date", "location").agg(
+        F.min(place).alias("place"), F.min_by("region", place).alias("region"), F.count_if(F.col("region").isNull()).alias("n_missing")
+    )
+
+
+def merge_first_rows(firsts: DataFrame) -> DataFrame:
+    """(location, region) of each site's first row over all snapshots."""
+    return firsts.groupBy("location").agg(F.min_by("region", "place").alias("region"))
+
+
+def fill_from_first_at_site(rows: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Missing region from the first row at the same location.
 
     "First" follows ``FIRST_ROW_ORDER`` and that row's region may itself be
     missing; NULL locations form one site. The first row per site is found
     with ``min_by``, which aggregates partially before the shuffle, so a site
     holding a large share of all rows costs one small row per task. Only the
-    rows still missing a region take part in the join back.
+    rows still missing a region take part in the join back. ``firsts`` gives
+    the sites' first regions where ``rows`` are only a part of all.
     """
-    order = F.struct(*[F.col(c) for c in FIRST_ROW_ORDER])
-    firsts = rows.groupBy("location").agg(F.min_by("region", order).alias("_first_region"))
-    firsts = firsts.withColumnRenamed("location", "_site")
+    if firsts is None:
+        order = F.struct(*[F.col(c) for c in FIRST_ROW_ORDER])
+        firsts = rows.groupBy("location").agg(F.min_by("region", order).alias("region"))
+    firsts = firsts.select(F.col("location").alias("_site"), F.col("region").alias("_first_region"))
     known = rows.where(F.col("region").isNotNull())
     missing = rows.where(F.col("region").isNull())
     filled = (
@@ -74,10 +90,10 @@ def fill_from_first_at_site(rows: DataFrame) -> DataFrame:
     return known.unionByName(filled)
 
 
-def impute_regions(rows: DataFrame, location_regions: DataFrame) -> DataFrame:
+def impute_regions(rows: DataFrame, location_regions: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Site lookup first, then the first row at the same site. A region already
     present is never overridden. Adds ``region_source``."""
-    return fill_from_first_at_site(fill_from_lookup(rows, location_regions))
+    return fill_from_first_at_site(fill_from_lookup(rows, location_regions), firsts)
 
 
 def canonical_region_names(

@@ -51,6 +51,7 @@ class Report:
         store: StageStore | None = None,
         filled: DataFrame | None = None,
         staged_tables: tuple[str, ...] = ("layout_rows",),
+        located: DataFrame | None = None,
     ):
         self.spark = spark
         self.inputs = ReportInputs(spark, data_dir)
@@ -62,6 +63,8 @@ class Report:
         self.store = store
         self._filled = filled
         self.staged_tables = staged_tables
+        if located is not None:  # a table made before stands in for the property
+            self.located = located
 
     def _staged(self, name: str, build: DataFrame, partition_by: tuple[str, ...] = ("report_date",)) -> DataFrame:
         if self.store is None or name not in self.staged_tables:

@@ -11,11 +11,10 @@ row_no), partitioned by snapshot date:
 * progress is kept in the stream's checkpoint folder, so a restarted job
   resumes after the last committed batch.
 
-``stream_region_stats`` then recomputes the regional statistics from the
-merged table after every batch and commits them as a new version of its
-statistics table. Region filling and distinct counts look across all rows,
-so earlier figures may be revised by later batches; the final state equals a
-batch run over everything delivered.
+``stream_region_stats`` then brings the regional statistics up to date for the
+snapshots that the batch affects (see :mod:`stats_table`). Earlier figures may
+so be revised by later batches; the final state equals a batch run over
+everything delivered.
 """
 
 from __future__ import annotations
@@ -26,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.operators.ingest import INGESTED_COLUMNS, SHEET_KEY, conform_text, manifest_fields
-from welltally.plans.report import Report
 from welltally.session import broadcast_if_small, is_file, path_exists, stage_root
-from welltally.sources.stages import StageStore, new_stamp
+from welltally.sources.stages import new_stamp
 from welltally.sources.tables import SCHEMAS, read_table, table_path
+from welltally.streaming.stats_table import RegionStatsTable
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class StreamPaths:
     rows: str
     quarantine: str
     progress: str
-    stats_run: str
+    stats: str
 
     @classmethod
     def under(cls, root: str) -> StreamPaths:
@@ -104,14 +103,13 @@ def run_row_stream(
     Restarting with the same ``paths`` resumes after the last committed batch.
     """
     manifest = read_table(spark, data_dir, "snapshot_manifest")
-    store = StageStore(spark, paths.stats_run) if with_stats else None
+    stats = RegionStatsTable(spark, data_dir, paths.stats) if with_stats else None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_delivery(batch, manifest, paths)
-        if store is not None and path_exists(spark, paths.rows):
-            rows = merged_rows(spark, manifest, paths).select(*SCHEMAS["snapshot_rows"].fieldNames())
-            stats = Report(spark, data_dir, snapshot_rows=rows).region_stats
-            store.write("region_stats", stats)
+        if stats is not None:
+            days = batch.join(manifest_fields(manifest), "sheet_seq").select("report_date").distinct()
+            stats.update(merged_rows(spark, manifest, paths), sorted(r.report_date for r in days.collect()))
 
     query = (
         _row_stream(spark, source, files_per_batch)
@@ -136,4 +134,4 @@ def stream_region_stats(spark: SparkSession, data_dir: str, source: str | None =
     the statistics after the last batch."""
     paths = StreamPaths.fresh(spark)
     run_row_stream(spark, data_dir, source or table_path(data_dir, "snapshot_rows"), paths, with_stats=True)
-    return StageStore(spark, paths.stats_run).read("region_stats")
+    return RegionStatsTable(spark, data_dir, paths.stats).table()
