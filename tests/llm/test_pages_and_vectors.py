@@ -29,6 +29,12 @@ def test_warc_round_trip(spark):
     assert warc.read_bundles(spark, warc.write_bundles(pages.limit(0))).count() == 0
 
 
+def test_small_frames_are_read_by_several_tasks(spark):
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 400).alias("html"))
+    read = warc.read_bundles(spark, warc.write_bundles(pages, frame_bytes=1000))
+    assert read.select(F.spark_partition_id()).distinct().count() > 1 and read.count() == 60
+
+
 def test_page_text_is_the_article(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
     <div id="cookie-notice">We use cookies</div><div><a href=/x>Link</a> <a href=/y>Two</a></div><h1>Title &eacute;</h1>

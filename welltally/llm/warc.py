@@ -223,8 +223,10 @@ def read_bundles(spark: SparkSession, index: DataFrame) -> DataFrame:
         ]
     )
     # A set number of tasks: index rows are small, the frames they name are not.
+    # Dealt by a hash of its own; by the columns alone, the step would merge with
+    # distinct() above, whose few small partitions Spark joins into one task.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frames.repartition(n_tasks, "path", "frame").sortWithinPartitions("path", "frame").mapInArrow(
+    return frames.repartition(n_tasks, F.xxhash64("path", "frame")).sortWithinPartitions("path", "frame").mapInArrow(
         read,
         "record_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary",
     )
