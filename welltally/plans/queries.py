@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from welltally.functions.geo import xy_to_lonlat
 from welltally.functions.text import na_text
-from welltally.operators import audits, changes, ingest, quantiles, registry, stats
+from welltally.operators import audits, changes, field_offices, ingest, quantiles, registry, stats
 from welltally.operators.keys import well_key_conflicts as key_conflicts
 from welltally.operators.layouts import layout_view
 from welltally.operators.locate import full_registry_match as full_match
@@ -244,8 +244,12 @@ def region_extremes(spark: SparkSession, data_dir: str, as_of: date | None = Non
 
 
 def well_status_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return well_status_layer_of(staged_report(spark, data_dir))
+
+
+def well_status_layer_of(r: Report) -> DataFrame:
     """Newest active wells for the map: position in degrees, colour, label and displayed age."""
-    rows = staged_report(spark, data_dir).latest_status.where(F.col("geom").isNotNull())
+    rows = r.latest_status.where(F.col("geom").isNotNull())
     ll = xy_to_lonlat(F.col("geom.x"), F.col("geom.y"))
     m = F.col("months_since")
     shown = F.regexp_replace(m.cast("string"), r"\.0$", "")
@@ -333,6 +337,16 @@ def office_issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.office_issues(r.ingested, r.registry)
 
 
+def staff_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wells each staff block of a field office looks after, against its staff."""
+    return field_offices.staff_workload(staged_report(spark, data_dir, staged_tables=("ingested",)).ingested)
+
+
+def well_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely well numbers for sheet rows whose number is missing or unreadable."""
+    return field_offices.well_id_suggestions(staged_report(spark, data_dir, staged_tables=("ingested",)).ingested)
+
+
 # -- changes between snapshots -------------------------------------------------------
 
 
