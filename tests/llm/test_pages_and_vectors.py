@@ -1,5 +1,7 @@
 """WARC bundles, page text and vector search on small rows made up here."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -55,6 +57,34 @@ def test_unmarked_menus_notices_and_footers_are_left_out():
         assert found == story + ["salt", "flour"] * ("salt" in page)
 
 
+def test_marks_weigh_in_but_text_decides():
+    story = "The mill closed in autumn, and its workers opened a bakery across the road. " * 3
+    cases = {
+        "<article></article><p>Words of the page around it</p>": "",
+        f"<main></main><div>{story}</div>": "",
+        f"<aside><article>A teaser</article></aside><div><p>{story}</p></div>": story.strip(),
+        f"<article><p>By the editor</p><div><p>{story}</p></div><div>End.</div></article><div>{story}</div>": f"By the editor\n{story.strip()}\nEnd.",
+        f"<article>{story}</article><article>More news</article><article>Sport</article>": story.strip(),
+        f"<main><h1>The mill</h1><article>{story}</article><div>Open daily</div></main>": f"The mill\n{story.strip()}",
+    }
+    assert {page: html_text.main_text(page) for page in cases} == cases
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for tag in ("span", "div", "a"):
+        start = time.perf_counter()
+        assert html_text.main_text(f"<{tag}>" * 100_000 + "<article>deep</article>" + f"</{tag}>" * 100_000) == "deep"
+        assert time.perf_counter() - start < 20  # minutes if each end tag looked through all open elements
+
+
+def test_pages_keep_their_rows_and_other_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>a</p>", "x", 7), (1, "<p>a</p>", "x", 7), (None, None, None, None)], "page_id long, html string, text string, n_chars int")
+    assert sorted(map(str, html_text.extract_pages(pages).collect())) == sorted(
+        ["Row(page_id=1, text='a', n_chars=1)"] * 2 + ["Row(page_id=None, text='', n_chars=0)"])
+    assert html_text.extract_pages(pages.select("text"), "text").columns == ["text", "n_chars"]
+    assert html_text.extract_pages(pages.where("false")).count() == 0
+
+
 def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(30, 16))

@@ -3,13 +3,17 @@
 Markup is stripped so that every block element becomes a line. Lines inside
 elements that never hold article text (navigation, forms, comments and so on)
 keep their place but count as empty, as do lines of links outside an article.
-A page that marks its article (<article>, <main>) gives the text of that.
 
-On other pages the text lengths of each few adjacent lines are summed. The sum
-surges over the page's level where the article begins and dives below it where
-it ends; the text between the first surge and the last dive is kept. Short
-lines beside it belong to the article if they stand in the same part of the
-page as its first or last long line, and so does a heading just before it.
+The text lengths of each few adjacent lines are summed. The sum surges over the
+page's level where the article begins and dives below it where it ends; the text
+between the first surge and the last dive is kept. Short lines beside it belong
+to the article if they stand in the same part of the page as its first or last
+long line, and so does a heading just before it.
+
+Marks weigh in: where a page marks its article (<article>, else <main>), lines
+outside the mark have no weight in the sums, and the inside of a mark is one
+part. An article that is marked and empty has no text. A page with several marked
+articles gives those from the surge to the dive, not short teasers around them.
 """
 
 from __future__ import annotations
@@ -47,6 +51,7 @@ TEXT_TAGS = frozenset(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre table tbody td tfoot th thead tr ul".split()
 )
 PART_TAGS = BLOCK_TAGS - TEXT_TAGS
+MARKS = {"main": 1, "article": 2}  # the closer to the article, the higher
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 WINDOW_LINES = 3
 FULL_CHARS = 200  # adjacent lines with so much text are never taken for a menu or footer
@@ -58,13 +63,14 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
-        self.counts: dict[str, int] = {}
+        self.places: dict[str, list[int]] = {}  # of each tag among the open ones
         self.hidden = 0
         self.in_article = 0
+        self.best_mark = 0
         self.link_chars = 0
         self.line: list[str] = []
         self.lines: list[str] = []
-        self.inside: list[bool] = []
+        self.mark: list[int] = []
         self.n_parts = 0
         self.parts = [0]
         self.in_heading = 0
@@ -76,7 +82,7 @@ class Blocks(HTMLParser):
             text = "".join(self.line)
             only_links = not self.in_article and len("".join(text.split())) <= self.link_chars
             self.lines.append("" if only_links else " ".join(text.split()))
-            self.inside.append(self.in_article > 0)
+            self.mark.append(max((rank for tag, rank in MARKS.items() if self.places.get(tag)), default=0))
             self.part.append(self.parts[-1])
             self.heading.append(self.in_heading > 0)
             self.line, self.link_chars = [], 0
@@ -84,21 +90,25 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
             self.end_line()
-            if self.counts.get("p"):
-                self.close_paragraph()
+            if self.places.get("p"):  # a block ends the paragraph before it
+                self.close_from(self.places["p"][-1])
         elif tag == "br":
             self.handle_data(" ")
         if tag in VOID_TAGS:
             return
         hides = tag in HIDDEN_TAGS or tag == "header" and not self.in_article or self.named_apart(tag, attrs)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, hides))
-        self.counts[tag] = self.counts.get(tag, 0) + 1
         self.hidden += hides
-        self.in_article += tag in ("article", "main")
-        self.in_heading += tag in HEADINGS
         if tag in PART_TAGS:
-            self.n_parts += 1
-            self.parts.append(self.n_parts)
+            apart = not self.in_article or tag == "article" and len(self.places[tag]) == 1
+            self.n_parts += apart
+            self.parts.append(self.n_parts if apart else self.parts[-1])
+        if tag in MARKS:
+            self.in_article += 1
+            if not self.hidden:
+                self.best_mark = max(self.best_mark, MARKS[tag])
+        self.in_heading += tag in HEADINGS
 
     def named_apart(self, tag, attrs) -> bool:
         """Whether its attributes say that an element isn't part of the article."""
@@ -113,20 +123,11 @@ class Blocks(HTMLParser):
                     return not (self.in_article and HIDDEN_NAMES.intersection(words) == {"header"})
         return False
 
-    def close_paragraph(self) -> None:
-        """A block ends the paragraph that is open in the same parent."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == "p":
-                self.close_from(i)
-                return
-            if self.open[i][0] in BLOCK_TAGS:
-                return
-
     def close_from(self, i: int) -> None:
         for tag, hides in self.open[i:]:
-            self.counts[tag] -= 1
+            self.places[tag].pop()
             self.hidden -= hides
-            self.in_article -= tag in ("article", "main")
+            self.in_article -= tag in MARKS
             self.in_heading -= tag in HEADINGS
             if tag in PART_TAGS:
                 self.parts.pop()
@@ -135,33 +136,37 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.end_line()
-        if self.counts.get(tag):
-            self.close_from(max(i for i, x in enumerate(self.open) if x[0] == tag))
+        if self.places.get(tag):
+            self.close_from(self.places[tag][-1])
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and tag not in ("p", "div", "span", "a", "b", "i"):
+        if tag not in VOID_TAGS and tag not in ("p", "div", "span", "a", "b", "i", *MARKS):
             self.handle_endtag(tag)
 
     def handle_data(self, data):
         self.line.append("" if self.hidden else data)
-        if self.counts.get("a") and not self.hidden:
+        if self.places.get("a") and not self.hidden:
             self.link_chars += len("".join(data.split()))
 
 
-def article_span(page: Blocks, window_lines: int) -> slice:
-    """The lines of the article on a page that doesn't mark it."""
-    lengths = np.array([len(t) for t in page.lines], np.int64)
+def article_lines(page: Blocks, window_lines: int) -> list[str]:
+    """The lines from the surge of text that begins the article to the dive that ends it."""
+    lengths, mark = np.array([len(t) for t in page.lines], np.int64), np.array(page.mark)
+    weights = np.where(mark >= page.best_mark, lengths, 0)
+    if not weights.any():
+        return []
     # The page's level is the length of the line that its average character stands in.
-    level = min(FULL_CHARS, (lengths**2).sum() / lengths.sum())
-    sums = np.convolve(lengths, np.ones(window_lines, np.int64))[window_lines - 1 :]  # this line and the next ones
+    level = min(FULL_CHARS, (weights**2).sum() / weights.sum())
+    sums = np.convolve(weights, np.ones(window_lines, np.int64))[window_lines - 1 :]  # this line and the next ones
     full = np.flatnonzero(sums >= level)
-    surge, dive = (int(i + lengths[i : i + window_lines].argmax()) for i in (full[0], full[-1]))
-    part, used = np.array(page.part), np.flatnonzero(lengths)
+    surge, dive = (int(i + weights[i : i + window_lines].argmax()) for i in (full[0], full[-1]))
+    part, used = np.array(page.part), np.flatnonzero((lengths > 0) & (mark >= min(page.best_mark, 1)))
     first = used[part[used] == part[surge]][0]
     last = used[part[used] == part[dive]][-1]
     before = used[used < first][-window_lines:]
-    return slice(next((i for i in before if page.heading[i]), first), last + 1)
+    first = next((i for i in before if page.heading[i]), first)
+    return [page.lines[i] for i in used[(used >= first) & (used <= last)]]
 
 
 def main_text(html: str, window_lines: int = WINDOW_LINES) -> str:
@@ -170,10 +175,7 @@ def main_text(html: str, window_lines: int = WINDOW_LINES) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [t for i, t in zip(page.inside, page.lines, strict=True) if i and t]
-    if not lines and any(page.lines):
-        lines = [t for t in page.lines[article_span(page, window_lines)] if t]
-    return "\n".join(lines)
+    return "\n".join(article_lines(page, window_lines))
 
 
 def extract_text(html: Column) -> Column:
@@ -187,7 +189,8 @@ def extract_text(html: Column) -> Column:
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``pages`` with ``html_col`` replaced by ``text`` and ``n_chars``. Every row is returned."""
-    return pages.withColumn("text", extract_text(F.col(html_col))).drop(html_col).withColumn(
-        "n_chars", F.char_length("text").cast("long")
-    )
+    """``pages`` with ``html_col`` replaced by ``text`` and ``n_chars``. Every row is
+    returned, repeated ones too; other columns of these two names are replaced."""
+    found = pages.withColumn("text", extract_text(F.col(html_col)))
+    found = found if html_col == "text" else found.drop(html_col)
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
