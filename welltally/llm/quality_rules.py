@@ -20,6 +20,7 @@ WINDOW_WORDS = 8
 FIT_ROWS = 20_000
 USUAL_SHARE = 0.998
 MAX_CLEAN_LOSS = 0.001
+GOOD_WORTH = 10  # rejecting a good text costs as much as missing so many poor ones
 
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_twins", "n_letters"
@@ -111,7 +112,8 @@ class QualityModel:
     """
 
     def __init__(self, rows: np.ndarray, good: np.ndarray):
-        self.usual = np.quantile(rows[good], USUAL_SHARE, axis=0) if good.any() else np.zeros(rows.shape[1])
+        # An observed value: one between the highest two would set the highest apart wherever labels are few.
+        self.usual = np.quantile(rows[good], USUAL_SHARE, axis=0, method="higher") if good.any() else np.zeros(rows.shape[1])
         self.forest, self.threshold = IsolationForest(np.maximum(rows, self.usual)), np.inf
 
     def score(self, stats: str = "") -> Column:
@@ -124,13 +126,25 @@ class QualityModel:
         return anomaly(*(F.col(f"{stats}{name}") for name in STATISTICS))
 
 
+def threshold(score: np.ndarray, good: np.ndarray, poor: np.ndarray) -> float:
+    """The score above which texts are rejected, from the number of good and poor
+    labelled ones per thousandth of a score, highest first.
+
+    It rejects as many poor texts as it can, less ``GOOD_WORTH`` for each good one.
+    Of the good ones at most ``MAX_CLEAN_LOSS`` may go; where that is less than one
+    text, one may, so that a single odd text among few labels doesn't decide alone.
+    """
+    lost = np.cumsum(good)
+    gain = np.where(lost <= max(1, MAX_CLEAN_LOSS * good.sum()), np.cumsum(poor) - GOOD_WORTH * lost, 0)
+    return (float(score[gain.argmax()]) - 1) / 1000 if gain.max(initial=0) > 0 else np.inf
+
+
 def fit(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> QualityModel:
     """Fit on ``measured`` (id and statistics) and ``labels`` (1: good, 0: poor).
 
     The trees see at most ``FIT_ROWS`` labelled documents, chosen by the hash of
-    their id. The threshold then follows from all labelled documents: the lowest
-    score that rejects at most ``MAX_CLEAN_LOSS`` of the good ones. Without
-    labelled documents nothing is rejected.
+    their id. The threshold then follows from all labelled documents (see
+    ``threshold``). Without labelled documents nothing is rejected.
     """
     known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_good"))
     rows = measured.where(~base_failed()).join(known, id_col)
@@ -142,11 +156,7 @@ def fit(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_co
             F.count_if(F.col("_good") > 0).alias("good"), F.count_if(F.col("_good") <= 0).alias("poor")
         )
     ).toPandas().sort_values("score", ascending=False)
-    if len(counts):
-        allowed = counts[counts["good"].cumsum() <= MAX_CLEAN_LOSS * counts["good"].sum()]
-        rejected = allowed[allowed["poor"] > 0]
-        if len(rejected):
-            model.threshold = (float(rejected["score"].min()) - 1) / 1000
+    model.threshold = threshold(*(counts[c].to_numpy() for c in ("score", "good", "poor")))
     return model
 
 
