@@ -112,6 +112,22 @@ def test_alignment_equals_one_made_pair_by_pair(spark):
     assert tokenizer_alignment.align_documents(table.limit(0)).count() == 0
 
 
+def test_texts_of_known_words_are_aligned_without_tokenising_them(monkeypatch):
+    definitions = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            definitions.append(f.read())
+    chunk = tokenizer_alignment.Chunk(tokenizer_alignment.ByteLevel(definitions[0]), tokenizer_alignment.Pieces(definitions[1]))
+    chunk.add([1, 2], [" the river, a bank.\nIt rose", " (x)\r\n2².5"])
+    asked = []
+    for side in (chunk.a, chunk.b):
+        monkeypatch.setattr(side, "encode_each", lambda texts, plain=side.encode_each: asked.extend(texts) or plain(texts))
+    chunk.add([3, 4], [" a river bank.\nIt, the", " the river, a bank.\nIt rose"])
+    assert not asked and chunk.digests[3] == chunk.digests[0] != chunk.digests[2]
+    # Some pieces hold a bracket and a carriage return: such a text stays whole.
+    assert [len(w) for w in chunk.windows] == [8, 1, 7, 8]
+
+
 def test_whitened_vectors_match_a_direct_decomposition(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 40)) * np.linspace(0.2, 1, 40)
