@@ -202,3 +202,18 @@ def test_office_issues(spark):
         (3, 2, "bad_age", "7d"), (3, 2, "future_date", "2021-08-01"), (3, 2, "repeated_well", "#12"),
         (3, 3, "repeated_well", "012"), (3, 4, "missing_id", None), (3, 5, "bad_id", "TBD"), (3, 6, "unregistered", "99"),
     ]
+
+
+def test_rows_alike_stay_counted_until_they_are_written_out(spark):
+    from welltally.operators.layouts import counted_layout_rows
+    from welltally.operators.locate import locate_observations
+
+    rows = [sheet_row(3, n, grade="G", well="new", location="Alder") for n in range(2, 32)]
+    keys = [(n, "North" if n % 3 else "West", "", "Alder") for n in range(1, 31)]
+    sr, man, wk, lr, al = frames(spark, rows, keys)
+    filled = with_filled_labels(ingest.ingest_with_blocks(sr, man))
+    registry = spark.createDataFrame([], "obs_number_value double, obs_number string, sys_id long, geom struct<x:double,y:double>")
+    counted = locate_observations(to_observations(resolve_regions(counted_layout_rows(filled, wk), lr, al)), registry, al)
+    assert sorted((r.region, r.n_alike) for r in counted.collect()) == [("North", 20)] * 30 + [("West", 10)] * 30
+    whole = locate_observations(to_observations(resolve_regions(all_layout_rows(filled, wk), lr, al)), registry, al)
+    assert {(r.region, r["count"]) for r in whole.groupBy("region").count().collect()} == {("North", 600), ("West", 300)}

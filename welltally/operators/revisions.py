@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welltally.functions.text import clean_text, parse_decimal
-from welltally.operators.locate import LOCATED_COLUMNS, locate_observations
+from welltally.operators.layouts import written_out
+from welltally.operators.locate import locate_observations
+from welltally.operators.observations import count_column
 from welltally.operators.registry_history import with_corrected_numbers
 from welltally.operators.stats import TARGET_MONTHS, region_stats
 from welltally.session import broadcast_if_small
@@ -43,7 +45,8 @@ def revised_statistics(
 
     def figures(extract: str, suffix: str) -> DataFrame:
         rows = dated.withColumn("extract_date", F.col(extract))
-        located = locate_observations(rows, registry, aliases, "extract_date").select(*LOCATED_COLUMNS)
+        located = locate_observations(rows, registry, aliases, "extract_date")
+        located = written_out(located) if count_column(located) else located
         stats = region_stats(located, levels, target)
         return stats.select(F.col("region").alias(f"region{suffix}"), F.col("report_date").alias(f"date{suffix}"), *[F.col(c).alias(c + suffix) for c in COMPARED])
 
