@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from welltally.operators.ingest import INGESTED_COLUMNS
-from welltally.plans.refresh import ingest_sheet, replace_snapshot
+from welltally.plans.refresh import ingest_sheet, ingest_sheets, replace_snapshot
 from welltally.plans.report import Report
 from welltally.sources.stages import StageStore
 from welltally.sources.tables import SCHEMAS, read_table
@@ -53,6 +53,21 @@ def test_stream_merges_each_row_once_and_resumes(spark, sf0001, scratch):
     assert spark.read.parquet(paths.rows).count() == expected.count()
 
 
+def test_sheets_are_taken_in_together(spark, sf0001, scratch):
+    together, alone = StageStore(spark, f"{scratch}/together"), StageStore(spark, f"{scratch}/alone")
+    ingest_sheets(spark, sf0001, together, [2, 3, 77])
+    for sheet in (2, 3):
+        ingest_sheet(spark, sf0001, alone, sheet)
+        table = together.read(f"sheet-{sheet}")
+        assert table.columns == alone.read(f"sheet-{sheet}").columns
+        assert rows_of(table) == rows_of(alone.read(f"sheet-{sheet}")) != []
+    assert together.read("sheet-77").count() == 0
+    # They are read side by side, whichever way they were written.
+    ingest_sheet(spark, sf0001, together, 3)
+    both = spark.read.parquet(*(together.committed_attempt(f"sheet-{s}") for s in (2, 3, 77)))
+    assert both.count() == sum(alone.read(f"sheet-{s}").count() for s in (2, 3))
+
+
 def test_stream_starts_with_a_delivery_of_unknown_sheets_only(spark, sf0001, scratch):
     raw = spark.read.schema(SCHEMAS["snapshot_rows"]).parquet(os.path.join(sf0001, "snapshot_rows.parquet"))
     source = os.path.join(scratch, "deliveries")
