@@ -53,6 +53,22 @@ def test_stream_merges_each_row_once_and_resumes(spark, sf0001, scratch):
     assert spark.read.parquet(paths.rows).count() == expected.count()
 
 
+def test_stream_takes_in_all_that_was_delivered_at_once(spark, sf0001, scratch, monkeypatch):
+    from welltally.streaming import jobs
+
+    raw = spark.read.schema(SCHEMAS["snapshot_rows"]).parquet(os.path.join(sf0001, "snapshot_rows.parquet"))
+    source, paths, merged = os.path.join(scratch, "deliveries"), StreamPaths.under(os.path.join(scratch, "stream")), []
+    merge = jobs.merge_delivery
+    monkeypatch.setattr(jobs, "merge_delivery", lambda *args: merged.append(merge(*args)) or merged[-1])
+    raw.where("sheet_seq in (1, 2, 3)").repartition(5).write.parquet(os.path.join(source, "batch=0"))
+    run_row_stream(spark, sf0001, source, paths)
+    assert [len(dates) for dates in merged] == [3]
+    raw.where("sheet_seq = 3").repartition(2).write.parquet(os.path.join(source, "batch=1"))  # delivered again
+    run_row_stream(spark, sf0001, source, paths)
+    known = raw.where("sheet_seq in (1, 2, 3)").dropDuplicates(["source_file", "sheet_seq", "row_no"])
+    assert [len(dates) for dates in merged] == [3, 1] and spark.read.parquet(paths.rows).count() == known.count()
+
+
 def test_sheets_are_taken_in_together(spark, sf0001, scratch):
     together, alone = StageStore(spark, f"{scratch}/together"), StageStore(spark, f"{scratch}/alone")
     ingest_sheets(spark, sf0001, together, [2, 3, 77])
