@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.operators import stats
+from welltally.operators.layouts import written_out
 from welltally.operators.observations import resolve_regions, to_observations
 from welltally.operators.locate import locate_observations
 from welltally.operators.regions import fill_from_lookup, first_rows_at_sites, merge_first_rows
@@ -51,8 +52,8 @@ class RegionStatsTable:
             return []
         delivered = rows.where(F.col("report_date").isin(list(dates)))
         r = Report(self.spark, self.data_dir, snapshot_rows=delivered.select(*SCHEMAS["snapshot_rows"].fieldNames()))
-        self._replace("layout_rows", r.layout_rows)
-        layouts = self._read("layout_rows").select(*r.layout_rows.columns)
+        self._replace("layout_rows", r.counted_layout_rows)
+        layouts = self._read("layout_rows").select(*r.counted_layout_rows.columns)
 
         new = first_rows_at_sites(
             fill_from_lookup(layouts.where(F.col("report_date").isin(list(dates))), r.inputs.location_regions)
@@ -73,7 +74,7 @@ class RegionStatsTable:
 
         stale = layouts.where(F.col("report_date").isin(sorted(affected)))
         observations = to_observations(resolve_regions(stale, r.inputs.location_regions, r.inputs.aliases, firsts))
-        located = locate_observations(observations, r.registry, r.inputs.aliases)
+        located = written_out(locate_observations(observations, r.registry, r.inputs.aliases))
         self._replace("region_stats", stats.region_stats(located, r.inputs.levels, r.target))
         self._replace("site_firsts", new)
         return sorted(affected)
