@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -128,6 +129,24 @@ def test_texts_of_known_words_are_aligned_without_tokenising_them(monkeypatch):
     assert [len(w) for w in chunk.windows] == [8, 1, 7, 8]
 
 
+def test_tasks_of_one_worker_go_on_with_its_tokenizers_and_words(monkeypatch):
+    definitions = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            definitions.append(f.read())
+    shared = {"definitions": definitions}
+    first = tokenizer_alignment.of_worker(shared)
+    first.add([1], [" the river"])
+    row = first.finish(pa.int64())
+    first.add([2], [" the river"])  # a task that ends early leaves its documents behind
+    monkeypatch.setattr(first.a, "encode_each", None)
+    second = tokenizer_alignment.of_worker(shared)
+    second.add([3], [" the the"])
+    again = second.finish(pa.int64())
+    assert second is first and row["docs"].to_pylist() == [[1]] and again["docs"].to_pylist() == [[3]]
+    assert again["n_a"].to_pylist() == row["n_a"].to_pylist()
+
+
 def test_whitened_vectors_match_a_direct_decomposition(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 40)) * np.linspace(0.2, 1, 40)
