@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from welltally.operators import cellgeom
 from welltally.operators.boundary import scan_boundary
-from welltally.operators.voronoi import nearest_site_cells
+from welltally.operators.voronoi import full_nodes, nearest_site_cells
 from welltally.plans.spatial_queries import region_parts, territory_pieces, territory_rings
 
 SQUARE = [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
@@ -276,3 +276,19 @@ def test_cells_cut_together_equal_cells_cut_one_by_one():
             n = cells.size[i]
             assert np.allclose(cells.corners[i, :n], ring, atol=1e-9)
             assert cells.labels[i, :n].tolist() == [others[k] if k >= 0 else k for k in labels]
+
+
+def test_full_nodes_are_found_however_deep_they_lie(spark):
+    crowd = [(0.5 + k * 1e-5, 0.5) for k in range(6)]
+    sites = spark.createDataFrame([*crowd, (0.1, 0.1), (0.9, 0.1)], "x double, y double")
+
+    def at(level):
+        return [F.floor(F.col(c) * F.pow(F.lit(2.0), level)).alias(n) for c, n in (("x", "node_i"), ("y", "node_j"))]
+
+    found = {(r.level, r.node_i, r.node_j): r["count"] for r in full_nodes(sites, at, 3).collect()}
+    want = {}
+    for level in range(24):
+        for x, y in [*crowd, (0.1, 0.1), (0.9, 0.1)]:
+            node = level, int(x * 2**level), int(y * 2**level)
+            want[node] = want.get(node, 0) + 1
+    assert found == {node: n for node, n in want.items() if n > 3} and max(found)[0] > 12
