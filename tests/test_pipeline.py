@@ -5,9 +5,17 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from welltally.operators import ingest, stats
-from welltally.operators.layouts import all_layout_rows, conform_sheet_rows, with_filled_labels
+from welltally.operators.layouts import (
+    all_layout_rows,
+    conform_sheet_rows,
+    counted_layout_rows,
+    with_filled_labels,
+    written_out,
+)
 from welltally.operators.observations import resolve_regions, to_observations
 from welltally.operators.quantiles import five_number_summary, group_extremes
+from welltally.plans.queries import staged_report
+from welltally.plans.report import Report
 from welltally.sources.tables import SCHEMAS
 
 D = dt.date(2021, 7, 1)
@@ -205,7 +213,6 @@ def test_office_issues(spark):
 
 
 def test_rows_alike_stay_counted_until_they_are_written_out(spark):
-    from welltally.operators.layouts import counted_layout_rows
     from welltally.operators.locate import locate_observations
 
     rows = [sheet_row(3, n, grade="G", well="new", location="Alder") for n in range(2, 32)]
@@ -217,3 +224,45 @@ def test_rows_alike_stay_counted_until_they_are_written_out(spark):
     assert sorted((r.region, r.n_alike) for r in counted.collect()) == [("North", 20)] * 30 + [("West", 10)] * 30
     whole = locate_observations(to_observations(resolve_regions(all_layout_rows(filled, wk), lr, al)), registry, al)
     assert {(r.region, r["count"]) for r in whole.groupBy("region").count().collect()} == {("North", 600), ("West", 300)}
+
+
+def test_merging_and_matching_layout_rows_share_a_shuffle(spark):
+    rows = [sheet_row(2, 2, well="1", location="Alder"), sheet_row(4, 2, well="1", location="Alder")]
+    sr, man, wk, *_ = frames(spark, rows, [(1, "North", "1", "Alder")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = counted_layout_rows(with_filled_labels(ingest.ingest_with_blocks(sr, man)), wk)._jdf.queryExecution()
+        shuffles = [s for s in plan.executedPlan().toString().splitlines() if "Exchange hashpartitioning" in s]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Equal rows are found where they match key rows, not after a shuffle by all their columns.
+    assert shuffles and not any("comment#" in s for s in shuffles)
+
+
+def test_layout_rows_are_the_same_from_delivered_rows_as_from_ingested_ones(spark, sf0001):
+    delivered = Report(spark, sf0001).inputs.snapshot_rows
+    twice = Report(spark, sf0001, snapshot_rows=delivered.unionByName(delivered))
+    got = twice.layout_rows
+    expected = written_out(counted_layout_rows(Report(spark, sf0001).filled, twice.inputs.well_keys)).select(*got.columns)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_missing_numbers_and_locations_match_only_missing_ones(spark):
+    rows = [
+        sheet_row(3, 2, grade="G", well="new", location="Alder"),
+        sheet_row(3, 3, grade="G", well="0", location="Alder"),
+        sheet_row(3, 4, grade="G", well="new"),
+        sheet_row(2, 5, grade="G", well="new", location="Birch"),
+    ]
+    keys = [(1, "North", None, "Alder"), (2, "South", "0", "Alder"), (3, "West", None, None)]
+    sr, man, wk, *_ = frames(spark, rows, keys)
+    got = all_layout_rows(with_filled_labels(ingest.ingest_with_blocks(sr, man)), wk).collect()
+    assert sorted((r.row_no, r.region) for r in got) == [(2, "North"), (3, "South"), (4, "West"), (5, "North"), (5, "West")]
+
+
+def test_regional_statistics_are_written_once_for_all_that_start_from_them(spark, sf0001):
+    report = staged_report(spark, sf0001)
+    assert "Join" not in report.region_stats._jdf.queryExecution().optimizedPlan().toString()
+    assert report.store.is_complete("region_stats")
