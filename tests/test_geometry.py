@@ -252,6 +252,30 @@ def test_outline_rings_keep_open_chains_and_vertex_order(spark):
     assert [(p.x, p.y) for p in got["B"].ring] == [(5, 5), (6, 5), (6, 6), (5.5, 7)]
 
 
+def test_outline_rings_are_the_same_however_small_the_tiles(spark, monkeypatch):
+    from welltally.operators import outlines
+
+    # Made up: a random half of a grid's squares, so rings wind, hold holes and touch at corners.
+    filled = np.argwhere(np.random.default_rng(3).random((14, 14)) < 0.5).tolist()
+    squares = [[(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)] for x, y in filled]
+    pieces = spark.createDataFrame(
+        [("A", [{"x": float(x), "y": float(y)} for x, y in s]) for s in squares], "region string, ring array<struct<x:double,y:double>>"
+    )
+    labelled = []
+    monkeypatch.setattr(outlines, "ring_labels", lambda runs, label=outlines.ring_labels: labelled.append(runs.count()) or label(runs))
+
+    def rings(tile_edges):
+        return {r.ring_key: r.asDict(True) for r in outlines.region_outline_rings(pieces, tile_edges=tile_edges).collect()}
+
+    whole = rings(1000)
+    assert sum(r["area_m2"] for r in whole.values()) == pytest.approx(len(filled))
+    assert all(r["closed"] for r in whole.values())
+    assert rings(12) == whole
+    n_edges = sum(r["n_vertices"] for r in whole.values())
+    # Only runs are labelled: one for each ring where a tile holds everything.
+    assert labelled[0] == len(whole) < labelled[1] < n_edges
+
+
 def test_boundary_scan_takes_unclosed_and_empty_rings(spark):
     from welltally.operators.boundary import ring_checks
 
