@@ -276,6 +276,18 @@ def test_outline_rings_are_the_same_however_small_the_tiles(spark, monkeypatch):
     assert labelled[0] == len(whole) < labelled[1] < n_edges
 
 
+def test_cells_go_only_to_levels_that_edges_have(spark):
+    from welltally.operators.territory import coarser_levels
+
+    cells = spark.createDataFrame([(0,), (4,), (9,)], "own int")
+
+    def levels(used):
+        return [sorted(r[0]) for r in cells.select(coarser_levels(F.col("own"), used)).collect()]
+
+    assert levels([9, 2, 4]) == [[], [2], [2, 4]]
+    assert levels([]) == [[], [], []]
+
+
 def test_boundary_scan_takes_unclosed_and_empty_rings(spark):
     from welltally.operators.boundary import ring_checks
 
