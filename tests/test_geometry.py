@@ -288,6 +288,16 @@ def test_cells_go_only_to_levels_that_edges_have(spark):
     assert levels([]) == [[], [], []]
 
 
+def test_whole_cells_are_not_cut_to_the_outline(spark, sf0001, monkeypatch):
+    from welltally.operators import voronoi
+    from welltally.plans.spatial_queries import voronoi_cell_areas
+
+    monkeypatch.setattr(voronoi, "clip_to_territory", None)
+    cells = voronoi_cell_areas(spark, sf0001)
+    assert cells.columns == ["x", "y", "cell_area_m2", "n_neighbours"]
+    assert not cells.isEmpty()
+
+
 def test_boundary_scan_takes_unclosed_and_empty_rings(spark):
     from welltally.operators.boundary import ring_checks
 
