@@ -88,3 +88,16 @@ def test_albers_round_trip(spark):
             assert r.ll is None
         else:
             assert abs(r.ll.lon - r.lon) < 1e-7 and abs(r.ll.lat - r.lat) < 1e-7
+
+
+def test_text_is_trimmed_and_numbers_read_without_slow_patterns(spark):
+    from welltally.functions.text import clean_text, parse_well_id
+
+    texts = ["", " ", "\t\x0b", "a", " a", "a\r\n", "\x0ca b ", "\x01a", "!a!", "é ", "\u00a0a", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(clean_text("t")).collect()]
+    assert got == [None, None, None, "a", "a", "a", "a b", "\x01a", "!a!", "é", "\u00a0a", None]
+
+    numbers = ["#12", "##12", "#", "12#", "007", None]
+    rows = spark.createDataFrame([(t,) for t in numbers], "t string")
+    assert [r[0] for r in rows.select(parse_well_id("t")).collect()] == [12, None, None, None, 7, None]
+    assert "regexp_replace" not in str(parse_well_id("t"))
